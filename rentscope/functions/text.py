@@ -33,19 +33,11 @@ def zero_if_missing(c) -> Column:
 def parse_local_ts(c) -> Column:
     """Parse local time text in one of three shapes into ``timestamp_ntz``:
     ``YYYY-MM-DDTHH:MM:SS.ffffff``, ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DD``
-    (midnight).  Anything else gives null."""
+    (midnight).  Anything else gives null.  The cast is time-zone free."""
     t = col_(c)
-    return F.coalesce(
-        F.when(
-            t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$"),
-            F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).cast("timestamp_ntz"),
-        ),
-        F.when(
-            t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-            F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-        ),
-        F.when(
-            t.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-            F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("timestamp_ntz"),
-        ),
+    shape = (
+        t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$")
+        | t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+        | t.rlike(r"^\d{4}-\d{2}-\d{2}$")
     )
+    return F.when(shape, t.try_cast("timestamp_ntz"))
