@@ -24,15 +24,25 @@ def _by_run_writer(df: DataFrame, key: str):
 # Raw listing archive -----------------------------------------------------------
 
 
+# Local times keep their microseconds in JSON.
+JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def write_raw_listings(listings: DataFrame, path: str, key: str = "run_id") -> None:
     """UTF-8 JSON lines per run; null fields are written as explicit nulls."""
-    _by_run_writer(listings, key).option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
+    (
+        _by_run_writer(listings, key)
+        .option("ignoreNullFields", False)
+        .option("encoding", "UTF-8")
+        .option("timestampNTZFormat", JSON_TS)
+        .json(path)
+    )
 
 
 def read_raw_listings(spark: SparkSession, path: str, schema=schemas.LISTING_ARCHIVE, multiline: bool = False) -> DataFrame:
     """Listings written by ``write_raw_listings`` (or one JSON array per file with
     ``multiline``), typed by ``schema``; the partition column comes back typed."""
-    reader = spark.read.schema(schema).option("multiLine", multiline)
+    reader = spark.read.schema(schema).option("multiLine", multiline).option("timestampNTZFormat", JSON_TS)
     df = reader.json(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
