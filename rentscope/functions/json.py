@@ -4,19 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
 def kind(v: Column) -> Column:
     """JSON type of a variant value: object, array, string, number, boolean or null.
-    A SQL null (absent value) gives SQL null."""
+    A SQL null (absent value) gives SQL null.  The variant's schema is computed
+    once; a map lookup turns its head into the kind (other heads are numbers)."""
     head = F.regexp_extract(F.schema_of_variant(v), r"^([A-Z_]+)", 1)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(head == "OBJECT", "object")
-        .when(head == "ARRAY", "array")
-        .when(head == "STRING", "string")
-        .when(head == "BOOLEAN", "boolean")
-        .when(head == "VOID", "null")
-        .otherwise("number")
-    )
+    names = F.create_map(*[x for k, n in _KINDS.items() for x in (F.lit(k), F.lit(n))])
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(names, head), F.lit("number")))
 
 
 def field(v: Column, name: str) -> Column:

@@ -63,20 +63,38 @@ def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__", check_st
     return df.drop("_body", "_text", "html")
 
 
-def explode_ads(payloads: DataFrame) -> DataFrame:
-    """One row per element of the ads array of ok fetches, with ``position``
-    (from 0), the element as ``ad`` and its JSON ``kind``."""
-    ok = payloads.where(F.col("outcome") == "ok").drop("payload")
-    out = ok.select(*[c for c in ok.columns if c != "ads"], F.posexplode("ads").alias("position", "ad"))
-    return out.withColumn("position", F.col("position").cast("int")).withColumn("kind", J.kind(F.col("ad")))
+AD_STRUCT = "struct<subject:variant, price:variant, url:variant, locationDetails:variant, properties:variant>"
+LOC_STRUCT = "struct<neighbourhood:variant, municipality:variant>"
+PROP_STRUCT = "array<struct<name:variant, value:variant>>"
+PROP_NAMES = "array<struct<name:string>>"
 
 
-def _loc_value(ad: Column, key: str) -> Column:
-    loc = J.field(ad, "locationDetails")
-    v = J.field(loc, key)
+def explode_ads(payloads: DataFrame) -> DataFrame:
+    """One row per element of the ads array of ok fetches, with ``position``
+    (from 0), the element as ``ad``, its JSON ``kind`` and ``_ad``, the element
+    read once as a struct of its known members (null unless an object).
+
+    Other fetches explode an empty array instead of being filtered out: a filter
+    on ``outcome`` would be pushed below the parsing projection and repeat the
+    page parse inside the predicate."""
+    ads = F.when(F.col("outcome") == "ok", F.col("ads"))
+    keep = [c for c in payloads.columns if c not in ("ads", "payload")]
+    out = payloads.select(*keep, F.posexplode(ads).alias("position", "ad"))
+    out = out.withColumn("position", F.col("position").cast("int"))
+    out = out.withColumn("_ad", F.try_variant_get(F.col("ad"), "$", AD_STRUCT))
+    kind = F.when(F.col("ad").isNull(), F.lit(None).cast("string")).when(
+        F.col("_ad").isNotNull(), F.lit("object")
+    ).otherwise(J.kind(F.col("ad")))
+    return out.withColumn("kind", kind)
+
+
+def _loc_value(loc: Column, key: str) -> Column:
+    """'N/A' when locationDetails or the key is absent; null when either is JSON
+    null or locationDetails is not an object; else the value if a string."""
+    v = F.col("_loc")[key]
     return (
         F.when(loc.isNull(), F.lit("N/A"))
-        .when(J.kind(loc) != "object", F.lit(None).cast("string"))
+        .when(F.col("_loc").isNull(), F.lit(None).cast("string"))
         .when(v.isNull(), F.lit("N/A"))
         .otherwise(J.as_string(v))
     )
@@ -87,36 +105,39 @@ def ad_fields(ads: DataFrame) -> DataFrame:
     string), ``price_text``, ``url`` ('' when absent, null when JSON null),
     ``neighbourhood`` and ``city`` ('N/A' when locationDetails or the key is
     absent, null when JSON null)."""
-    ad = F.col("ad")
-    url = J.field(ad, "url")
-    return ads.withColumns(
+    loc = F.col("_ad.locationDetails")
+    url = F.col("_ad.url")
+    df = ads.withColumn("_loc", F.try_variant_get(loc, "$", LOC_STRUCT))
+    return df.withColumns(
         {
-            "title": strip_ws(J.as_string(J.field(ad, "subject"))),
-            "price_text": J.as_string(J.field(ad, "price")),
+            "title": strip_ws(J.as_string(F.col("_ad.subject"))),
+            "price_text": J.as_string(F.col("_ad.price")),
             "url": F.when(url.isNull(), F.lit("")).otherwise(J.as_string(url)),
-            "neighbourhood": _loc_value(ad, "neighbourhood"),
-            "city": _loc_value(ad, "municipality"),
+            "neighbourhood": _loc_value(loc, "neighbourhood"),
+            "city": _loc_value(loc, "municipality"),
         }
     )
 
 
-def _last_property(props: Column, name: str) -> Column:
-    """Value (variant) of the last property named ``name``; null if none."""
-    named = F.filter(props, lambda p: F.try_variant_get(p, "$.name", "string") == F.lit(name))
-    named = F.filter(named, lambda p: J.kind(J.field(p, "name")) == F.lit("string"))
-    last = F.try_element_at(named, F.lit(-1))
-    return J.field(last, "value")
-
-
 def pivot_properties(ads: DataFrame, names=PROPERTY_NAMES) -> DataFrame:
     """Adds one text column per property name: the value of the last property
-    with that name, when it is a JSON string; null otherwise.  Also adds
-    ``_props`` (the property list, null unless an array) and ``<name>_v``
-    (the raw variant value) for validation and collection."""
-    df = ads.withColumn("_props", J.as_array(J.field(F.col("ad"), "properties")))
+    with that name (array order), when it is a JSON string; null otherwise.
+    Also adds ``_props`` (the list read as name/value variants, null unless an
+    array; non-object items are null) and ``<name>_v`` (the raw value).
+
+    The last match is found with ``array_position`` on the reversed name array,
+    so no per-item lambda runs."""
+    props = F.col("_ad.properties")
+    df = ads.withColumns(
+        {
+            "_props": F.try_variant_get(props, "$", PROP_STRUCT),
+            "_pnames": F.try_variant_get(props, "$", PROP_NAMES).getField("name"),
+        }
+    )
     cols = {}
     for n in names:
-        cols[n + "_v"] = _last_property(F.col("_props"), n)
+        back = F.array_position(F.reverse(F.col("_pnames")), F.lit(n))
+        cols[n + "_v"] = F.when(back > 0, F.element_at(F.col("_props").getField("value"), -back.cast("int")))
     df = df.withColumns(cols)
     return df.withColumns({n: J.as_string(F.col(n + "_v")) for n in names})
 
@@ -129,23 +150,18 @@ def parse_money(df: DataFrame, text_col: str = "price_text", out: str = "rent")
 def reject_reason_expr() -> Column:
     """First rule an ad element breaks, or null when it is accepted.  Needs the
     columns of ``explode_ads``, ``ad_fields`` and ``pivot_properties``."""
-    ad = F.col("ad")
-    subject = J.field(ad, "subject")
-    price = J.field(ad, "price")
-    loc = J.field(ad, "locationDetails")
-    props_raw = J.field(ad, "properties")
-    props = J.as_array(props_raw)
-    bad_item = F.exists(
-        props,
-        lambda p: (J.kind(p) != F.lit("object")) | J.field(p, "name").isNull() | J.field(p, "value").isNull(),
-    )
+    subject = F.col("_ad.subject")
+    price = F.col("_ad.price")
+    loc = F.col("_ad.locationDetails")
+    props_raw = F.col("_ad.properties")
+    props = F.col("_props")
+    # Every item must be an object with both keys (a JSON null value counts).
+    bad_item = F.exists(props, lambda p: p.isNull() | p["name"].isNull() | p["value"].isNull())
 
     def bad_fee(name: str) -> Column:
         v = F.col(name + "_v")
         s = J.as_string(v)
-        present = F.exists(
-            props, lambda p: F.try_variant_get(p, "$.name", "string") == F.lit(name)
-        )
+        present = F.array_contains(F.col("_pnames"), F.lit(name))
         return present & (s.isNull() | ((s != "") & ~brl_readable(s)))
 
     price_s = J.as_string(price)
@@ -155,8 +171,8 @@ def reject_reason_expr() -> Column:
             subject.isNull() | (J.kind(subject) != "string") | (F.col("title") == ""),
             "bad_subject",
         )
-        .when(price.isNull() | (J.kind(price) == "null") | (price_s == ""), "missing_price")
-        .when(loc.isNotNull() & (J.kind(loc) != "object"), "bad_location")
+        .when(price.isNull() | F.is_variant_null(price) | (price_s == ""), "missing_price")
+        .when(loc.isNotNull() & F.col("_loc").isNull(), "bad_location")
         .when(props_raw.isNotNull() & (props.isNull() | bad_item), "bad_properties")
         .when(bad_fee("condominio") | bad_fee("iptu"), "bad_fee")
         .when(price_s.isNull() | ~brl_readable(price_s), "bad_price")

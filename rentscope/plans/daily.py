@@ -137,7 +137,9 @@ def collect_and_archive(spark: SparkSession, pages: DataFrame, base: str, policy
     """Collects listings from landed pages and writes them as JSON per run,
     rejected ads with their reason and source fetch, and page outcome counts
     per run.  Pages are parsed once; the parsed pages are kept for the three
-    outputs."""
+    outputs.  Only the listings are laid out one folder per run, which lets a
+    rerun of a run replace exactly its listings; the quarantine and the
+    outcome counts belong to this job's folder and are written whole."""
     fetches = I.distinct_fetches(pages)
     listings, rejected, outcomes, marked = I.collect_listings(fetches, policy)
     marked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,8 +150,8 @@ def collect_and_archive(spark: SparkSession, pages: DataFrame, base: str, policy
     }
     try:
         W.write_raw_listings(listings, paths["listings"])
-        W.write_by_run(rejected, paths["rejected"])
-        W.write_by_run(outcomes, paths["outcomes"])
+        W.write_clustered(rejected, paths["rejected"])
+        W.write_clustered(outcomes, paths["outcomes"])
     finally:
         marked.unpersist()
     return paths
@@ -184,7 +186,7 @@ def monitor_landed(spark: SparkSession, data_dir: str, profile: ScoringProfile =
         F.max("fetched_at").alias("_last"), F.array_sort(F.collect_set("page_no")).alias("_pages")
     )
     logs = run_log_rows(runs, n_rows, n_alerts, fetched, profile.top_k)
-    W.write_run_logs(logs, os.path.join(base, "logs"))
+    W.write_run_logs(logs, os.path.join(base, "logs"), by_run=False)
     return base
 
 

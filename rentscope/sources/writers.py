@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from rentscope import schemas
 
 
-def _by_run_writer(df: DataFrame, key: str):
-    return (
-        df.repartition(key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _by_run_writer(df: DataFrame, key: str, path: str):
+    """Writer partitioned by ``key``.  Into an existing folder it overwrites only
+    the partitions present in ``df``; a new folder is written in one pass
+    (the same result, without the extra per-partition rename)."""
+    w = df.repartition(key).write.mode("overwrite").partitionBy(key)
+    if _exists(df.sparkSession, path):
+        w = w.option("partitionOverwriteMode", "dynamic")
+    return w
 
 
 # Raw listing archive -----------------------------------------------------------
@@ -31,7 +38,7 @@ JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def write_raw_listings(listings: DataFrame, path: str, key: str = "run_id") -> None:
     """UTF-8 JSON lines per run; null fields are written as explicit nulls."""
     (
-        _by_run_writer(listings, key)
+        _by_run_writer(listings, key, path)
         .option("ignoreNullFields", False)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", JSON_TS)
@@ -68,7 +75,9 @@ def write_top_csv(top: DataFrame, path: str, by: str = "search_id", order: str =
     group's rows go to one task, so a group's report is one file; rewriting a
     group replaces its report only."""
     df = top.repartition(by).sortWithinPartitions(by, "run_id", order)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    w = df.write.mode("overwrite").partitionBy(by)
+    if _exists(top.sparkSession, path):
+        w = w.option("partitionOverwriteMode", "dynamic")
     for k, v in CSV_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)
@@ -85,10 +94,15 @@ def read_top_csv(spark: SparkSession, path: str, schema=schemas.TOP_REPORT) -> D
 # Run logs ----------------------------------------------------------------------
 
 
-def write_run_logs(runs: DataFrame, path: str, key: str = "run_id") -> None:
+def write_run_logs(runs: DataFrame, path: str, key: str = "run_id", by_run: bool = True) -> None:
     """One JSON record per run, partitioned by run; rewriting a run replaces only
-    its record.  Records without a run id go to the null partition."""
-    _by_run_writer(runs, key).option("ignoreNullFields", False).json(path)
+    its record.  Records without a run id go to the null partition.  With
+    ``by_run`` off, a job that owns ``path`` writes its records whole, sorted
+    by run."""
+    if by_run:
+        _by_run_writer(runs, key, path).option("ignoreNullFields", False).json(path)
+    else:
+        runs.sortWithinPartitions(key).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def read_run_logs(spark: SparkSession, path: str, schema=schemas.RUN_LOGS, multiline: bool = False) -> DataFrame:
@@ -104,6 +118,12 @@ def read_run_logs(spark: SparkSession, path: str, schema=schemas.RUN_LOGS, multi
 # Alerts, rejected ads and tables keyed by run -----------------------------------------
 
 
+def write_clustered(df: DataFrame, path: str, key: str = "run_id") -> None:
+    """Parquet sorted by ``key`` within files, for outputs a job writes whole
+    into its own folder (no per-key folders, so no small files)."""
+    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
 def write_by_run(df: DataFrame, path: str, key: str = "run_id") -> None:
     """Parquet partitioned by ``key``; rewriting a key replaces only its files."""
-    _by_run_writer(df, key).parquet(path)
+    _by_run_writer(df, key, path).parquet(path)
