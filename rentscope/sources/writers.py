@@ -18,11 +18,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _write_tasks(spark: SparkSession) -> int:
+    """Tasks for a write partitioned by key.  The count is explicit so that
+    adaptive execution does not merge a small input into one task, which would
+    then create every key's folder alone."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _by_run_writer(df: DataFrame, key: str, path: str):
-    """Writer partitioned by ``key``.  Into an existing folder it overwrites only
-    the partitions present in ``df``; a new folder is written in one pass
-    (the same result, without the extra per-partition rename)."""
-    w = df.repartition(key).write.mode("overwrite").partitionBy(key)
+    """Writer partitioned by ``key``; each key's rows go to one task, so one
+    file per key.  Into an existing folder it overwrites only the partitions
+    present in ``df``; a new folder is written in one pass (the same result,
+    without the extra per-partition rename)."""
+    w = df.repartition(_write_tasks(df.sparkSession), key).write.mode("overwrite").partitionBy(key)
     if _exists(df.sparkSession, path):
         w = w.option("partitionOverwriteMode", "dynamic")
     return w
@@ -74,7 +82,7 @@ def write_top_csv(top: DataFrame, path: str, by: str = "search_id", order: str =
     """One CSV file with a header per ``by`` value, rows in ``order``.  Each
     group's rows go to one task, so a group's report is one file; rewriting a
     group replaces its report only."""
-    df = top.repartition(by).sortWithinPartitions(by, "run_id", order)
+    df = top.repartition(_write_tasks(top.sparkSession), by).sortWithinPartitions(by, "run_id", order)
     w = df.write.mode("overwrite").partitionBy(by)
     if _exists(top.sparkSession, path):
         w = w.option("partitionOverwriteMode", "dynamic")
