@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import strip_ws
+from rentscope.operators.ranking import lag_within
 
 
 def neighbourhood_summary(scored: DataFrame) -> DataFrame:
@@ -93,9 +94,8 @@ def rent_changes(rows: DataFrame) -> DataFrame:
         .groupBy("url", "run_id", "run_ts")
         .agg(F.min(F.coalesce(F.nanvl("rent", F.lit(0.0)), F.lit(0.0))).alias("rent"))
     )
-    w = Window.partitionBy("url").orderBy("run_ts", "run_id")
-    per = per.withColumn("prev_run_id", F.lag("run_id").over(w)).withColumn("prev_rent", F.lag("rent").over(w))
-    return per.where(F.col("prev_run_id").isNotNull() & (F.col("rent") != F.col("prev_rent"))).select(
+    per = lag_within(per, ["url"], ["run_ts", "run_id"], ["run_id", "rent"])
+    return per.where(F.col("has_prev") & (F.col("rent") != F.col("prev_rent"))).select(
         "url", "run_id", "prev_run_id", "prev_rent", "rent", (F.col("rent") - F.col("prev_rent")).alias("change")
     )
 
@@ -157,8 +157,7 @@ def top_turnover(top: DataFrame, runs: DataFrame) -> DataFrame:
     search's previous archived run's top."""
     urls = top.select("search_id", "run_id", "url").distinct()
     archived = urls.select("search_id", "run_id").distinct().join(runs.select("run_id", "run_ts"), "run_id")
-    w = Window.partitionBy("search_id").orderBy("run_ts", "run_id")
-    seq = archived.withColumn("prev_run_id", F.lag("run_id").over(w))
+    seq = lag_within(archived, ["search_id"], ["run_ts", "run_id"], ["run_id"]).drop("has_prev")
     cur = urls.join(seq.select("run_id", "prev_run_id"), "run_id")
     prev = urls.select(F.col("run_id").alias("prev_run_id"), "url").withColumn("_was", F.lit(1))
     marked = cur.join(prev, ["prev_run_id", "url"], "left")

@@ -91,6 +91,53 @@ def global_rank(df: DataFrame, order_cols, name: str = "global_rank", partitions
     )
 
 
+def lag_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "prev_",
+    exists: str = "has_prev",
+    partitions: int | None = None,
+) -> DataFrame:
+    """For each row, the ``values`` of the row before it among rows with equal
+    ``keys``, in ascending ``order``, as ``<prefix><value>``; ``exists`` tells
+    whether there is such a row (a previous value may itself be null).
+
+    The same as ``lag`` over ``Window.partitionBy(keys).orderBy(order)``, but
+    a key holding a large share of the rows (one url seen in most runs, the
+    busiest search) does not end up in one task: rows are range-partitioned on
+    keys and order together, so such a key spreads over several partitions.
+    Inside a partition the window gives the lag; the first row of a key in a
+    partition takes its predecessor from the last row of the nearest earlier
+    non-empty partition, found in a table of one row per partition.  The range
+    partitions are checkpointed so both passes see the same rows in them."""
+    from rentscope.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).asc() for c in (*keys, *order)]
+    parted = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy("_pid", *keys).orderBy(*[F.col(c).asc() for c in order])
+    local = parted.withColumn("_prev", F.lag(F.struct(*[F.col(v) for v in values])).over(w))
+    last = parted.groupBy("_pid").agg(
+        F.max_by(F.struct(*[F.col(c) for c in (*keys, *values)]), F.struct(*[F.col(c) for c in (*keys, *order)])).alias("_last")
+    )
+    before = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_before"))
+    joined = local.join(F.broadcast(before), "_pid", "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col("_before")[k].eqNullSafe(F.col(k))
+    from_before = F.col("_before").isNotNull() & same
+    out = joined.withColumn(exists, F.col("_prev").isNotNull() | from_before)
+    for v in values:
+        out = out.withColumn(
+            prefix + v, F.when(F.col("_prev").isNotNull(), F.col("_prev")[v]).when(from_before, F.col("_before")[v])
+        )
+    return out.drop("_pid", "_prev", "_before")
+
+
 def retain_runs(runs: DataFrame, n: int = 50, by: Sequence[str] = ("search_id",), order: str = "log_file") -> DataFrame:
     """The newest ``n`` records of each group, newest by ``order`` descending."""
     w = Window.partitionBy(*by).orderBy(F.col(order).desc())

@@ -2,7 +2,8 @@
 
 State is keyed by the exact url.  Empty urls never enter it (they would also be
 one hot key).  ``carry_state`` computes what applying many runs one after the
-other would produce, in one query, with a window per url ordered by run time.
+other would produce, in one query, from each url's series ordered by run time
+(see ``lag_within`` for how a url seen in most runs stays spread over tasks).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import parse_local_ts
+from rentscope.operators.ranking import lag_within
 
 ORDER = ("run_ts", "run_id")
 
@@ -72,14 +74,11 @@ def carry_state(per_run: DataFrame, seen: DataFrame) -> DataFrame:
         F.lit(0).alias("_src"),
     )
     runs = per_run.select("url", "run_id", "run_ts", "score", F.lit(1).alias("_src"))
-    w = Window.partitionBy("url").orderBy("_src", "run_ts", "run_id")
     series = seed.unionByName(runs)
-    return (
-        series.withColumn("known_before", F.lag("_src").over(w).isNotNull())
-        .withColumn("prev_score", F.lag("score").over(w))
-        .where(F.col("_src") == 1)
-        .drop("_src")
-    )
+    # A url may recur in a large share of all runs, so the per-url series is
+    # ordered over range partitions rather than one window group per url.
+    lagged = lag_within(series, ["url"], ["_src", "run_ts", "run_id"], ["score"], exists="known_before")
+    return lagged.where(F.col("_src") == 1).drop("_src")
 
 
 def final_state(per_run: DataFrame, seen: DataFrame) -> DataFrame:

@@ -306,8 +306,7 @@ def listing_score_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = C.with_run_ts(C.scored(spark, data_dir), C.runs(spark, data_dir))
     per = run_scores(rows)
-    w = Window.partitionBy("url").orderBy("run_ts", "run_id")
-    return per.withColumn("prev_score", F.lag("score").over(w)).select(
+    return R.lag_within(per, ["url"], ["run_ts", "run_id"], ["score"]).select(
         "url", "run_id", "run_ts", "score", "prev_score", "n_rows"
     )
 
