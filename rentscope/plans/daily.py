@@ -108,7 +108,11 @@ def write_history(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     runs = C.runs(spark, data_dir)
     seen = C.seen(spark, data_dir)
     ignored = T.ignored_urls(spark, data_dir)
-    alerts, carried, final = C.history(C.ranked(spark, data_dir, profile), runs, seen, ignored, profile)
+    # The ranked archive feeds the series, the alerts and the final state; it
+    # is written once and read back, so scoring and ranking run once.
+    C.ranked(spark, data_dir, profile).write.mode("overwrite").parquet(os.path.join(base, "ranked"))
+    ranked = spark.read.parquet(os.path.join(base, "ranked"))
+    alerts, carried, final = C.history(ranked, runs, seen, ignored, profile)
     W.write_by_run(alerts.select(*A.ALERT_COLUMNS), os.path.join(base, "alerts"))
     changes = carried.select("url", "run_id", "run_ts", F.col("score").alias("last_score"))
     changes.write.mode("overwrite").parquet(os.path.join(base, "state_changes"))
