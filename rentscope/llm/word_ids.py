@@ -1,21 +1,28 @@
-"""Token ids from the tokenizers library, word by word, for tokenizers that drop white space."""
+"""Token ids from the tokenizers library, word by word, for tokenizers that ignore case and white space."""
 
 from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
+from rentscope.llm.merge_automaton import byte_of_letter
+
 #: Distinct words kept with their ids in one Python worker, and the longest of them.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 64
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 #: Characters encoded at once; longer texts are taken in stretches that end at a space.
 STRETCH = 1 << 20
+#: Marks that often end a word and are a piece of their own there, and the end of the Latin letters.
+MARKS, LATIN = ".,;:!?*#$%&|", "\u0250"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and joins nothing across it.
+    """Encodes texts with a byte-level tokenizer that lower-cases them, drops white space
+    and takes each run of letters, and each run of marks, as a piece.
 
-    Each distinct word goes through the library once and is then looked up."""
+    Each distinct word goes through the library once and is then looked up.  Plain
+    Latin words are a single piece and go straight to the library's merges."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -25,6 +32,24 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = functools.lru_cache(10_000)(lambda marks: self.whole([marks])[0])
+        self.letters = {b: letter for letter, b in byte_of_letter().items()}
+
+    def whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode_new(self, words: list[str]) -> dict[str, bytes]:
+        found, others = {}, []
+        for word in words:
+            core = word.rstrip(MARKS)
+            low = core.lower()
+            if low.isalpha() and max(low) < LATIN:
+                piece = low if low.isascii() else "".join(map(self.letters.__getitem__, low.encode()))
+                ids = array("I", [t.id for t in self.library.model.tokenize(piece)]).tobytes()
+                found[word] = ids + self.marks(word[len(core) :]) if core != word else ids
+            else:
+                others.append(word)
+        return found | dict(zip(others, self.whole(others)))
 
     def stretch(self, text: str) -> bytes:
         words, known = text.replace("\n", " ").split(" "), self.known
@@ -33,7 +58,7 @@ class WordEncoder:
         except KeyError:
             pass
         new = [w for w in dict.fromkeys(words) if w not in known]
-        found = {w: b"".join(i.to_bytes(4, "little") for i in e.ids) for w, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
+        found = self.encode_new(new)
         out = b"".join([known[w] if w in known else found[w] for w in words])
         if len(known) > CACHED_WORDS:
             self.known = {"": b""}
