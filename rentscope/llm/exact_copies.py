@@ -12,22 +12,16 @@ split a group of very many copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rentscope.llm.bloom import MOST_BITS, hash_test
 from rentscope.llm.tables import documents, saved
 
-#: Bits for each row, and the fewest and most bits of a filter, which the driver sends to all executors.
-BITS_A_ROW, FEWEST_BITS, MOST_BITS = 8, 1 << 16, 1 << 29
-#: Bits of one stretch of the filter, which one group merges.
-STRETCH = 1 << 16
-
 
 @F.pandas_udf(StringType())
 def text_digest(texts: pd.Series) -> pd.Series:
@@ -35,51 +29,6 @@ def text_digest(texts: pd.Series) -> pd.Series:
     return pd.Series([sha256((x or "").encode().lower()).hexdigest() for x in texts], dtype=object)
 
 
-def bits_of(hashes: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits that stand for each 64-bit hash."""
-    both = hashes.astype(np.int64).view(np.uint64)
-    return both & np.uint64(n_bits - 1), both >> np.uint64(32) & np.uint64(n_bits - 1)
-
-
-def bits_set_twice(hashes: DataFrame, n_bits: int) -> np.ndarray:
-    """The filter's bits that two rows have set, packed into bytes.  ``hashes`` has the column ``hash``."""
-
-    def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [np.concatenate(bits_of(b["hash"].to_numpy(), n_bits)) for b in batches]
-        if held:
-            at, times = np.unique(np.concatenate(held), return_counts=True)
-            at = np.repeat(at, np.minimum(times, 2))
-            stretch, starts = np.unique(at // STRETCH, return_index=True)
-            parts = np.split((at % STRETCH).astype("<u2"), starts[1:])
-            yield pd.DataFrame({"stretch": stretch.astype(np.int32), "at": [p.tobytes() for p in parts]})
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        times = np.bincount(np.frombuffer(b"".join(rows["at"]), "<u2"), minlength=min(STRETCH, n_bits))
-        return pd.DataFrame({"stretch": rows["stretch"][:1], "bits": [np.packbits(times > 1, bitorder="little").tobytes()]})
-
-    stretches = hashes.select("hash").mapInPandas(positions, "stretch int, at binary").groupBy("stretch")
-    out = np.zeros(n_bits // 8, np.uint8)
-    for row in stretches.applyInPandas(merge, "stretch int, bits binary").collect():  # n_bits / 8 bytes in all
-        out[row["stretch"] * STRETCH // 8 :][: STRETCH // 8] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def repeat_test(hashes: DataFrame, most_bits: int = MOST_BITS):
-    """A column function that is true for every hash that ``hashes`` holds twice, and for few others."""
-    wanted = max(FEWEST_BITS, BITS_A_ROW * hashes.count())
-    n_bits = min(1 << (wanted - 1).bit_length(), most_bits)
-    bits = hashes.sparkSession.sparkContext.broadcast(bits_set_twice(hashes, n_bits))
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(batch: pd.Series) -> pd.Series:
-        found = np.ones(len(batch), bool)
-        for at in bits_of(batch.to_numpy(), n_bits):
-            found &= (bits.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        return pd.Series(found)
-
-    return maybe_repeated
-
-
 def copy_groups(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """One row for each document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -89,7 +38,7 @@ def copy_groups(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     No documents give no rows."""
     digests = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest("text").alias("text_sha256")), "digests")
     hashed = digests.withColumn("hash", F.xxhash64("text_sha256"))
-    tested = hashed.withColumn("maybe", repeat_test(hashed, most_bits)("hash"))
+    tested = hashed.withColumn("maybe", hash_test(hashed, 2, most_bits)("hash"))
     alone = tested.where(~F.col("maybe")).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     maybe = tested.where("maybe").select("doc_id", "text_sha256")
     groups = saved(maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
@@ -104,7 +53,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Only documents that may have a copy are joined.  All columns stay as they are."""
     digests = saved(docs.select("doc_id", text_digest("text").alias("_digest")), "digests")
     hashed = digests.select("doc_id", "_digest", F.xxhash64("_digest").alias("hash"))
-    test = repeat_test(hashed)
+    test = hash_test(hashed, 2)
     stays = saved(hashed.where(test("hash")).groupBy("_digest").agg(F.max("doc_id").alias("_keep_id")), "groups")
     tested = docs.withColumn("_digest", text_digest("text")).withColumn("_maybe", test(F.xxhash64("_digest")))
     same = (F.col("d._digest") == F.col("s._digest")) & F.col("d.doc_id").eqNullSafe(F.col("s._keep_id"))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.llm.bloom import hash_test
 from rentscope.llm.components import components
 from rentscope.llm.signature_tree import SimilarSets
 from rentscope.llm.tables import documents, saved
@@ -125,7 +126,9 @@ def family_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     n_parts = lambda of: F.ceil(F.sum("n_shingles") / F.lit(PART)).cast("int").alias(of)
     dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     sizes = families.groupBy("family").agg(n_parts("parts"))
-    members = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(families.join(sizes, "family"), "doc_id")
+    in_family = hash_test(families.select(F.xxhash64("doc_id").alias("hash")), 1)  # keeps most texts out of the join
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(in_family(F.xxhash64("doc_id")))
+    members = texts.join(families.join(sizes, "family"), "doc_id")
     members = saved(members.select("doc_id", "family", "n_shingles", "parts", runs("text").alias("runs")), "members")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     first = F.col("doc_id") == F.col("family")
@@ -167,8 +170,10 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents without those that nearly repeat one with a smaller doc_id; one of each group stays.
 
     All columns stay as they are."""
-    gone = near_copy_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = saved(near_copy_groups(docs).where("doc_id != component_id").select("doc_id").distinct(), "gone")
+    maybe = hash_test(gone.select(F.xxhash64("doc_id").alias("hash")), 1)(F.xxhash64(F.col("doc_id").cast("long")))
+    tested = docs.withColumn("_maybe", F.coalesce(maybe, F.lit(False)))
+    return tested.where(~F.col("_maybe")).unionByName(tested.where("_maybe").join(gone, "doc_id", "left_anti")).select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
