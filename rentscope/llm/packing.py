@@ -142,5 +142,6 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document stands in training sequences of 4096 tokens."""
-    packed = pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = saved(tokenized_pieces(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096), "pieces")
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")  # so that no ids are shuffled
+    return pack(narrow, 4096).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
