@@ -42,21 +42,21 @@ def phrase_pattern(phrase: str) -> str:
     return rf"(?i)(?<!{LETTER}){f'{OTHER}+'.join(phrase.split())}(?!{LETTER})"
 
 
-def phrase_places(text: Column, phrases: dict[str, str]) -> dict[str, Column]:
-    """How often the phrases occur, the first and last word where one starts, and their labels."""
+def with_phrase_places(docs: DataFrame, text: Column, phrases: dict[str, str]) -> DataFrame:
+    """Adds how often the phrases occur, the first and last word where one starts, and their labels.
+
+    Only texts that hold a phrase are searched for its first and last place."""
     patterns = {phrase: phrase_pattern(phrase) for phrase in phrases}
+    counted = docs.withColumn("_places", F.array(*(F.regexp_count(text, F.lit(x)).cast("long") for x in patterns.values())))
+    counts = [F.col("_places")[i] for i in range(len(patterns))]
     words = lambda part: F.regexp_count(part, F.lit(f"{LETTER}+")).cast("long")
-    counts = {p: F.regexp_count(text, F.lit(x)).cast("long") for p, x in patterns.items()}
-    found = lambda p, value: F.when(counts[p] > 0, value)
-    first = {p: found(p, words(F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(x)) - 1))) for p, x in patterns.items()}
-    last = {p: found(p, words(F.regexp_extract(text, f"(?s)^(.*){x}", 1))) for p, x in patterns.items()}
-    bound = lambda take, values: take(*values) if len(values) > 1 else values[0]
-    return {
-        "n_base": reduce(Column.__add__, counts.values()),
-        "first_word": bound(F.least, list(first.values())),
-        "last_word": bound(F.greatest, list(last.values())),
-        "base": F.array_sort(F.array_distinct(F.array_compact(F.array(*(found(p, F.lit(label)) for p, label in phrases.items()))))),
-    }
+    found = lambda values: F.array_compact(F.array(*(F.when(n > 0, value) for n, value in zip(counts, values))))
+    return counted.withColumns({
+        "n_base": reduce(Column.__add__, counts),
+        "first_word": F.array_min(found(words(F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(x)) - 1)) for x in patterns.values())),
+        "last_word": F.array_max(found(words(F.regexp_extract(text, f"(?s)^(.*){x}", 1)) for x in patterns.values())),
+        "base": F.array_sort(F.array_distinct(found(map(F.lit, phrases.values())))),
+    }).drop("_places")
 
 
 def reduced_blocks(text: Column, vocabulary: list[str], least: int) -> Column:
@@ -100,14 +100,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     words = {label: len(set(template.split())) for label, template in templates.items()}
     vocabulary = sorted(set(" ".join(templates.values()).split()))
     least = min(next(n for n in range(1, size + 1) if n >= contained * size) for size in words.values())
+    placed = with_phrase_places(docs.select("doc_id", "text"), text, phrases)
     scanned = saved(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long").alias("n_words"),
-            *(x.alias(name) for name, x in phrase_places(text, phrases).items()),
-            reduced_blocks(text, vocabulary, least).alias("blocks"),
-        ),
+        placed.withColumns({
+            "row": F.monotonically_increasing_id(),
+            "n_words": F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long"),
+            "blocks": reduced_blocks(text, vocabulary, least),
+        }).drop("text"),
         "scanned",
     )
     matches = template_matches(scanned.where(F.size("blocks") > 0), templates, contained)
