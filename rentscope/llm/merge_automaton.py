@@ -8,9 +8,8 @@ allowed wherever u was and leads to where v led.  A state is thus known by the
 last token alone, and holds the gadgets met on the way.  Transitions are worked
 out on first use and kept in a table.
 
-Encoding a piece of text walks along its bytes.  Every prefix has one accepted
-sequence, so for each prefix one last token is stored, and no text is merged
-step by step.
+Encoding a piece of text walks along its bytes and the arcs of the automaton; no
+text is merged step by step.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ TWO_SPACES = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 ALWAYS = float("inf")
 #: What one Python worker keeps: transitions, recent words with their encoding, and the longest such word.
-TABLE_CELLS, CACHED_WORDS, CACHED_LENGTH = 1_000_000, 250_000, 64
+TABLE_CELLS, CACHED_WORDS, CACHED_LENGTH = 300_000, 150_000, 64
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -77,6 +76,35 @@ class MergeAutomaton:
         allowed = self.table[last, token] = self._allowed(last, token)
         return allowed
 
+    def walk(self, piece: bytes) -> list[bytes]:
+        """The tokens of ``piece``: at each place the longest arc that the automaton allows and that doesn't end in a dead end.
+
+        Every prefix has one accepted sequence, so a place that was left once never leads on."""
+        out, places, dead, at = [], [], set(), 0
+        state, begins, table = self.state, self.begins, self.table
+        while at < len(piece):
+            end, arcs = at + 1, []
+            while (token := piece[at:end]) in begins and end <= len(piece):
+                if token in state:
+                    arcs.append((end, token))
+                end += 1
+            for end, token in reversed(arcs):
+                if end in dead:
+                    continue
+                if out:
+                    allowed = table.get((out[-1], token))
+                    if not (self.follows(out[-1], token) if allowed is None else allowed):
+                        continue
+                out.append(token)
+                places.append(at)
+                at = end
+                break
+            else:
+                dead.add(at)
+                at = places.pop()
+                out.pop()
+        return out
+
     def last_tokens(self, piece: bytes) -> list[bytes]:
         """For every prefix of ``piece``, from the empty one on, the last token of its encoding."""
         last, state, begins, table = [b""], self.state, self.begins, self.table
@@ -127,12 +155,7 @@ class ByteLevelTokenizer:
         yield from ((p, False) for p in PIECES.findall(text[at:] if at else text))
 
     def piece_ids(self, piece: str) -> bytes:
-        raw = piece.encode()
-        last, end, out = self.automaton.last_tokens(raw), len(raw), []
-        while end:
-            out.append(self.ids[last[end]])
-            end -= len(last[end])
-        return array("i", out[::-1]).tobytes()
+        return array("i", map(self.ids.__getitem__, self.automaton.walk(piece.encode()))).tobytes()
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a stretch of text as 32-bit integers."""

@@ -33,7 +33,7 @@ BANDS, ROWS = 45, 6
 #: N-grams in one part of a group, on average.
 PART = 1_000_000
 #: Distinct words whose hash a Python worker keeps.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(1 << 32, size=(BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)
