@@ -575,10 +575,9 @@ def run_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rentscope.streaming.monitor import run_monitor_stream
+    from rentscope.streaming.monitor import current, run_monitor_stream
 
-    base = run_monitor_stream(spark, data_dir)
-    return spark.read.schema(schemas.ALERTS).parquet(os.path.join(base, "alerts")).select(*A.ALERT_COLUMNS)
+    return current(spark, run_monitor_stream(spark, data_dir), "alerts").select(*A.ALERT_COLUMNS)
 
 
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from rentscope.plans import jobs
 from rentscope.plans.daily import write_history, state_at
-from rentscope.streaming.monitor import run_monitor_stream
+from rentscope.streaming.monitor import current, current_ledger, run_monitor_stream
 from tests import monitor_bruteforce as MB
 from tests.helpers import norm, rows_of_spark
 
@@ -69,25 +69,33 @@ def _split_runs(src_dir, n_files):
     return work, chunks
 
 
-def test_stream_restart_sends_no_alert_twice(spark, sf_small):
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [2, 0, 3, 1]])
+def test_stream_restart_sends_no_alert_twice(spark, sf_small, order):
     work, chunks = _split_runs(sf_small, 4)
     runs_dir = os.path.join(work, "search_runs.parquet")
     os.makedirs(runs_dir)
     out = tempfile.mkdtemp(prefix="rentscope-stream-out-")
+
+    def land(rows, at):
+        """Files are read in the order of their times, which are a minute apart."""
+        path = os.path.join(runs_dir, f"part-{at:03d}.parquet")
+        pq.write_table(rows, path)
+        os.utime(path, (1_700_000_000 + 60 * at,) * 2)
+
     # First start: only half of the records have landed.
-    for i, c in enumerate(chunks[:2]):
-        pq.write_table(c, os.path.join(runs_dir, f"part-{i:03d}.parquet"))
+    for at in (0, 1):
+        land(chunks[order[at]], at)
     run_monitor_stream(spark, work, out_dir=out, max_files_per_trigger=1)
     # Restart after the rest landed, plus a repeated copy of an early record.
-    for i, c in enumerate(chunks[2:], start=2):
-        pq.write_table(c, os.path.join(runs_dir, f"part-{i:03d}.parquet"))
-    pq.write_table(chunks[0].slice(0, 1), os.path.join(runs_dir, "part-999.parquet"))
+    for at in (2, 3):
+        land(chunks[order[at]], at)
+    land(chunks[0].slice(0, 1), 4)
     run_monitor_stream(spark, work, out_dir=out, max_files_per_trigger=1)
-    got = rows_of_spark(spark.read.parquet(os.path.join(out, "alerts")).select(
+    got = rows_of_spark(current(spark, out, "alerts").select(
         "search_id", "run_id", "ranking", "score", "title", "neighbourhood", "total_cost", "url", "alert_type"))
     alerts, state, late = MB.stream(sf_small)
     assert got == srt(alerts)
-    ledger = spark.read.parquet(os.path.join(out, "ledger"))
+    ledger = current_ledger(spark, out)
     assert sorted(r.run_id for r in ledger.where("decision = 'set_aside'").collect()) == sorted(late)
     assert ledger.count() == ledger.select("run_id").distinct().count()
     from rentscope.sources.state_store import state_load
