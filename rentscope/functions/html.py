@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML comments, including one left open until the end of the page.
-COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+# HTML comments, including one left open until the end of the page.  Scripts are
+# matched whole and put back, so that a "<!--" in their text starts no comment.
+COMMENT = r"(?is)(<script\b[^>]*>.*?</script\s*>)|<!--.*?(?:-->|\z)"
 
 
 def payload_pattern(script_id: str) -> str:
@@ -19,11 +20,4 @@ def payload_pattern(script_id: str) -> str:
 
 
 def strip_comments(html: Column) -> Column:
-    return F.regexp_replace(html, COMMENT, "")
-
-
-def payload_text(html: Column, script_id: str = "__NEXT_DATA__") -> Column:
-    """Text of the first matching script element outside comments; null when none."""
-    body = strip_comments(html)
-    pat = payload_pattern(script_id)
-    return F.when(body.rlike(pat), F.regexp_extract(body, pat, 1))
+    return F.regexp_replace(html, COMMENT, "$1")

@@ -4,7 +4,7 @@ Each page's embedded JSON is parsed once into a VARIANT; every ad element is
 then judged on its own, so a malformed ad never takes its neighbours with it.
 Everything is per-row and narrow except the choice of usable pages, which needs
 the pages of one run together (a small group: one row per page and attempt).
-The ``html`` column is dropped right after parsing so no shuffle carries it.
+The ``html`` column is dropped right after parsing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import json as J
-from rentscope.functions.html import COMMENT, payload_pattern
+from rentscope.functions.html import payload_pattern, strip_comments
 from rentscope.functions.money import brl_amount, brl_readable
 from rentscope.functions.text import strip_ws
 
@@ -39,10 +39,13 @@ def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__", check_st
     (ads absent, null, not an array or empty) or ok.  With ``check_status`` off,
     only a missing body is a fetch error and the body decides the rest."""
     pat = payload_pattern(script_id)
-    body = F.regexp_replace(F.col("html"), COMMENT, "")
-    df = pages.withColumn("_body", body)
+    df = pages.withColumn("_body", strip_comments(F.col("html")))
     df = df.withColumn("_text", F.when(F.col("_body").rlike(pat), F.regexp_extract(F.col("_body"), pat, 1)))
-    df = df.withColumn("payload", F.try_parse_json(F.col("_text")))
+    # Parsed as the first of two elements, text behind the payload makes it invalid.
+    df = df.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(',"#end#"]'))))
+    valid = F.coalesce(F.try_variant_get(F.col("_pair"), "$[1]", "string") == "#end#", F.lit(False))
+    df = df.withColumn("_valid", valid)
+    df = df.withColumn("payload", F.when(F.col("_valid"), F.try_variant_get(F.col("_pair"), "$[0]", "variant")))
     df = df.withColumn("ads", F.try_variant_get(F.col("payload"), "$.props.pageProps.ads", "array<variant>"))
     if check_status:
         fetch_error = F.col("http_status").isNull()
@@ -54,13 +57,13 @@ def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__", check_st
         F.when(fetch_error, "fetch_error")
         .when(http_error, "http_error")
         .when(F.col("_text").isNull(), "no_payload")
-        .when(F.col("payload").isNull(), "bad_json")
+        .when(~F.col("_valid"), "bad_json")
         .when(F.col("ads").isNull() | (F.size("ads") == 0), "no_ads")
         .otherwise("ok")
     )
     df = df.withColumn("outcome", outcome)
     df = df.withColumn("n_ads", F.when(F.col("outcome") == "ok", F.size("ads")).otherwise(0).cast("int"))
-    return df.drop("_body", "_text", "html")
+    return df.drop("_body", "_text", "_pair", "_valid", "html")
 
 
 AD_STRUCT = "struct<subject:variant, price:variant, url:variant, locationDetails:variant, properties:variant>"

@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope import schemas
 from rentscope.operators.ranking import distinct_sightings, rank_listings
 from rentscope.operators.scoring import score_listings
 from rentscope.operators.state import carry_state, final_state, history_alerts, run_scores, typed_seen
 from rentscope.profile import DEFAULT_PROFILE, ScoringProfile
 from rentscope.sources import tables
+from rentscope.sources.state_store import path_exists
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,9 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved state; empty if none was saved yet."""
+    if not path_exists(spark, tables.table_path(data_dir, "seen_state")):
+        return typed_seen(spark.createDataFrame([], schemas.SEEN_STATE_RAW))
     return typed_seen(tables.seen_state(spark, data_dir))
 
 

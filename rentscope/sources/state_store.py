@@ -96,7 +96,7 @@ def export_state_document(seen_raw: DataFrame, ignored: DataFrame, path: str, pa
     reads it back in parallel."""
     spark = seen_raw.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ign = ignored.select(
+    ign = ignored.distinct().select(
         F.lit(1).alias("section"),
         F.col("url").alias("key"),
         F.expr("substring(to_json(array(url)), 2, length(to_json(array(url))) - 2)").alias("text"),
