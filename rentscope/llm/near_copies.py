@@ -77,7 +77,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the set and its bands; no digest if the set is empty."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[at : at + 500] for b in batches for at in range(0, len(b), 500)):  # few sets in memory at once
             sets = [shingles(x) for x in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],

@@ -42,7 +42,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
                     rows.append((task, len(part) // 4, seen[len(part) // 4], doc_id, piece, at // 4, part))
                     seen[len(part) // 4] += 1
                 held += len(ids)
-                if held > 16_000_000:
+                if held > 4_000_000:
                     yield pd.DataFrame(rows, columns=names)
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from rentscope.llm.merge_automaton import byte_of_letter
 
 #: Distinct words kept with their ids in one Python worker, and the longest of them.
-CACHED_WORDS, CACHED_LENGTH = 300_000, 64
+CACHED_WORDS, CACHED_LENGTH = 150_000, 64
 #: Characters encoded at once; longer texts are taken in stretches that end at a space.
 STRETCH = 1 << 20
 #: Marks that often end a word and are a piece of their own there, and the end of the Latin letters.
