@@ -2,9 +2,10 @@
 
 Each page's embedded JSON is parsed once into a VARIANT; every ad element is
 then judged on its own, so a malformed ad never takes its neighbours with it.
-Everything is per-row and narrow except the choice of usable pages, which needs
-the pages of one run together (a small group: one row per page and attempt).
-The ``html`` column is dropped right after parsing.
+Everything is per-row and narrow except removing copies and choosing usable
+pages, which need the pages of one run together (a small group: one row per page
+and attempt).  The ``html`` column is dropped right after parsing, before any
+shuffle.
 """
 
 from __future__ import annotations
@@ -24,20 +25,21 @@ POLICIES = ("stop_on_failure", "retry_then_skip", "stop_on_empty")
 RETRYABLE = ("fetch_error", "http_error", "no_payload")
 
 
-def distinct_fetches(pages: DataFrame) -> DataFrame:
+def distinct_fetches(parsed: DataFrame) -> DataFrame:
     """One row per (run_id, page_no, attempt); rows sharing those are copies.
-    The exchange is on run_id, which also serves the per-run page windows."""
-    return pages.repartition("run_id").dropDuplicates(list(FETCH_KEYS))
+    Expects parsed pages, so that no ``html`` is shuffled.  The exchange is on
+    run_id, which also serves the per-run page windows."""
+    return parsed.repartition("run_id").dropDuplicates(list(FETCH_KEYS))
 
 
-def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__", check_status: bool = True) -> DataFrame:
-    """Adds ``payload`` (parsed VARIANT or null), ``ads`` (array<variant> or null),
-    ``outcome`` and ``n_ads``, and drops ``html``.
+def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__") -> DataFrame:
+    """Adds ``ads`` (array<variant> or null), ``outcome``, ``body_outcome`` and
+    ``n_ads``, and drops ``html``.
 
     outcome: fetch_error (no response), http_error (status outside 2xx),
     no_payload (no script with that id outside comments), bad_json, no_ads
-    (ads absent, null, not an array or empty) or ok.  With ``check_status`` off,
-    only a missing body is a fetch error and the body decides the rest."""
+    (ads absent, null, not an array or empty) or ok.  For ``body_outcome`` only a
+    missing body is a fetch error, and the body decides the rest."""
     pat = payload_pattern(script_id)
     df = pages.withColumn("_body", strip_comments(F.col("html")))
     df = df.withColumn("_text", F.when(F.col("_body").rlike(pat), F.regexp_extract(F.col("_body"), pat, 1)))
@@ -45,25 +47,25 @@ def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__", check_st
     df = df.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(',"#end#"]'))))
     valid = F.coalesce(F.try_variant_get(F.col("_pair"), "$[1]", "string") == "#end#", F.lit(False))
     df = df.withColumn("_valid", valid)
-    df = df.withColumn("payload", F.when(F.col("_valid"), F.try_variant_get(F.col("_pair"), "$[0]", "variant")))
-    df = df.withColumn("ads", F.try_variant_get(F.col("payload"), "$.props.pageProps.ads", "array<variant>"))
-    if check_status:
-        fetch_error = F.col("http_status").isNull()
-        http_error = (F.col("http_status") < 200) | (F.col("http_status") > 299)
-    else:
-        fetch_error = F.col("html").isNull()
-        http_error = F.lit(False)
-    outcome = (
-        F.when(fetch_error, "fetch_error")
-        .when(http_error, "http_error")
+    df = df.withColumn("_payload", F.when(F.col("_valid"), F.try_variant_get(F.col("_pair"), "$[0]", "variant")))
+    df = df.withColumn("ads", F.try_variant_get(F.col("_payload"), "$.props.pageProps.ads", "array<variant>"))
+    body = (
+        F.when(F.col("html").isNull(), "fetch_error")
         .when(F.col("_text").isNull(), "no_payload")
         .when(~F.col("_valid"), "bad_json")
         .when(F.col("ads").isNull() | (F.size("ads") == 0), "no_ads")
         .otherwise("ok")
     )
+    df = df.withColumn("body_outcome", body)
+    outcome = (
+        F.when(F.col("http_status").isNull(), "fetch_error")
+        .when((F.col("http_status") < 200) | (F.col("http_status") > 299), "http_error")
+        .when(F.col("html").isNull(), "no_payload")
+        .otherwise(F.col("body_outcome"))
+    )
     df = df.withColumn("outcome", outcome)
     df = df.withColumn("n_ads", F.when(F.col("outcome") == "ok", F.size("ads")).otherwise(0).cast("int"))
-    return df.drop("_body", "_text", "_pair", "_valid", "html")
+    return df.drop("_body", "_text", "_pair", "_valid", "_payload", "html")
 
 
 AD_STRUCT = "struct<subject:variant, price:variant, url:variant, locationDetails:variant, properties:variant>"
@@ -72,17 +74,19 @@ PROP_STRUCT = "array<struct<name:variant, value:variant>>"
 PROP_NAMES = "array<struct<name:string>>"
 
 
-def explode_ads(payloads: DataFrame) -> DataFrame:
+def explode_ads(payloads: DataFrame, every_fetch: bool = False) -> DataFrame:
     """One row per element of the ads array of ok fetches, with ``position``
     (from 0), the element as ``ad``, its JSON ``kind`` and ``_ad``, the element
     read once as a struct of its known members (null unless an object).
 
     Other fetches explode an empty array instead of being filtered out: a filter
     on ``outcome`` would be pushed below the parsing projection and repeat the
-    page parse inside the predicate."""
-    ads = F.when(F.col("outcome") == "ok", F.col("ads"))
-    keep = [c for c in payloads.columns if c not in ("ads", "payload")]
-    out = payloads.select(*keep, F.posexplode(ads).alias("position", "ad"))
+    page parse inside the predicate.  With ``every_fetch``, the body alone decides
+    whether a fetch has ads, and one without keeps a row whose position is null."""
+    explode = F.posexplode_outer if every_fetch else F.posexplode
+    ads = F.when(F.col("body_outcome" if every_fetch else "outcome") == "ok", F.col("ads"))
+    keep = [c for c in payloads.columns if c != "ads"]
+    out = payloads.select(*keep, explode(ads).alias("position", "ad"))
     out = out.withColumn("position", F.col("position").cast("int"))
     out = out.withColumn("_ad", F.try_variant_get(F.col("ad"), "$", AD_STRUCT))
     kind = F.when(F.col("ad").isNull(), F.lit(None).cast("string")).when(
@@ -189,14 +193,6 @@ def validate_ads(ads: DataFrame) -> DataFrame:
     return df.withColumn("reject_reason", reject_reason_expr())
 
 
-def split_valid(validated: DataFrame):
-    """(kept, rejected) — together they are all elements."""
-    return (
-        validated.where(F.col("reject_reason").isNull()),
-        validated.where(F.col("reject_reason").isNotNull()),
-    )
-
-
 def _fee(name: str) -> Column:
     s = F.col(name)
     return F.when(s.isNull() | (s == ""), F.lit(0.0)).otherwise(brl_amount(s))
@@ -207,12 +203,13 @@ def _raw_text(name: str) -> Column:
     return F.when(v.isNull(), F.lit("0")).otherwise(F.coalesce(J.as_string(v), F.try_variant_get(v, "$", "string")))
 
 
-def listing_rows(kept: DataFrame) -> DataFrame:
-    """Accepted ads as 15-field listing rows (fees absent or empty count 0,
-    area/rooms/parking text '0' when absent, seq = page * 1000 + position)."""
+def listing_rows(validated: DataFrame, *more: Column | str) -> DataFrame:
+    """Ads as 15-field listing rows (fees absent or empty count 0,
+    area/rooms/parking text '0' when absent, seq = page * 1000 + position),
+    with ``more`` columns behind them."""
     rent = F.col("rent")
     fee, tax = _fee("condominio"), _fee("iptu")
-    return kept.select(
+    return validated.select(
         "search_id",
         "run_id",
         (F.col("page_no").cast("long") * 1000 + F.col("position")).alias("seq"),
@@ -228,6 +225,7 @@ def listing_rows(kept: DataFrame) -> DataFrame:
         _raw_text("garage_spaces").alias("parking"),
         _raw_text("rooms").alias("rooms"),
         F.col("fetched_at").alias("collected_at"),
+        *more,
     )
 
 
@@ -256,9 +254,12 @@ def _action(policy: str) -> Column:
 
 def mark_usable(payloads: DataFrame, policy: str = "stop_on_failure", max_attempts: int = 3) -> DataFrame:
     """Keeps the counted attempt of each page (all columns) and adds ``kept``.
+    Under stop_on_empty the body alone gives a page's outcome.
     A stop drops that page and all later pages of the run; a skip drops only
     that page.  Both windows run inside one run, so they share the run_id
     partitioning and need no exchange of their own."""
+    if policy == "stop_on_empty":
+        payloads = payloads.withColumn("outcome", F.col("body_outcome"))
     chosen = choose_attempts(payloads, policy, max_attempts)
     act = _action(policy)
     w = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -266,29 +267,41 @@ def mark_usable(payloads: DataFrame, policy: str = "stop_on_failure", max_attemp
     return chosen.withColumn("kept", (act == "keep") & (stopped == 0))
 
 
-def usable_pages(pages: DataFrame, policy: str = "stop_on_failure", max_attempts: int = 3) -> DataFrame:
+def usable_pages(fetches: DataFrame, policy: str = "stop_on_failure", max_attempts: int = 3) -> DataFrame:
     """One row per (run_id, page_no): the counted ``attempt``, its ``outcome`` and
-    ``kept``.  Expects fetches already deduplicated (see ``distinct_fetches``)."""
-    payloads = extract_payload(pages, check_status=(policy != "stop_on_empty")).drop("payload", "ads")
-    return mark_usable(payloads, policy, max_attempts).select(
+    ``kept``.  Expects parsed fetches without copies (see ``distinct_fetches``)."""
+    return mark_usable(fetches, policy, max_attempts).select(
         F.lit(policy).alias("policy"), "run_id", "page_no", "search_id", "attempt", "outcome", "kept"
     )
 
 
-def collect_listings(pages: DataFrame, policy: str = "stop_on_failure", max_attempts: int = 3):
-    """Landed pages -> (listings, rejected, page outcomes, marked pages).
+def fetch_elements(pages: DataFrame) -> DataFrame:
+    """Every ad of every landed fetch, parsed and validated once, without a shuffle.
+
+    Rows carry the listing columns, the fetch (``page_no``, ``attempt`` and its
+    outcomes), ``position``, ``reject_reason`` and the text of a rejected ad.  A
+    fetch without ads has one row without a position.  Stored, these rows give
+    the listings under any page-failure policy (see ``collect_listings``)."""
+    validated = validate_ads(explode_ads(extract_payload(pages), every_fetch=True))
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.to_json(F.col("ad"))).alias("ad_json")
+    return listing_rows(validated, "page_no", "attempt", "outcome", "body_outcome", "position", "reject_reason", rejected)
+
+
+def collect_listings(elements: DataFrame, policy: str = "stop_on_failure", max_attempts: int = 3):
+    """Rows of ``fetch_elements`` -> (listings, rejected, page outcomes).
 
     ``listings`` are accepted ads of kept pages; ``rejected`` holds each rejected
     element with its reason and source fetch; ``outcomes`` counts the counted
-    page attempts per run and outcome.  Each page is parsed once: callers that
-    use several outputs should persist ``marked`` first.  Expects fetches
-    already deduplicated."""
-    marked = mark_usable(extract_payload(pages, check_status=(policy != "stop_on_empty")), policy, max_attempts)
-    validated = validate_ads(explode_ads(marked.where("kept").drop("kept")))
-    kept, rejected = split_valid(validated)
-    listings = listing_rows(kept)
-    rejected = rejected.select(
-        "search_id", "run_id", "page_no", "attempt", "position", "reject_reason", F.to_json(F.col("ad")).alias("ad_json")
+    page attempts per run and outcome.  Copies of a fetch count once."""
+    fetches = elements.where(F.coalesce("position", F.lit(0)) == 0).select("search_id", *FETCH_KEYS, "outcome", "body_outcome")
+    marked = mark_usable(distinct_fetches(fetches), policy, max_attempts)
+    ads = elements.where("position is not null").join(marked.where("kept").select(*FETCH_KEYS), list(FETCH_KEYS), "left_semi")
+    ads = ads.dropDuplicates([*FETCH_KEYS, "position"])
+    listings = ads.where("reject_reason is null").drop(
+        "page_no", "attempt", "outcome", "body_outcome", "position", "reject_reason", "ad_json"
+    )
+    rejected = ads.where("reject_reason is not null").select(
+        "search_id", *FETCH_KEYS, "position", "reject_reason", "ad_json"
     )
     outcomes = marked.groupBy("run_id", "search_id", "outcome").agg(F.count(F.lit(1)).alias("n_pages"))
-    return listings, rejected, outcomes, marked
+    return listings, rejected, outcomes

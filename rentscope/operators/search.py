@@ -31,14 +31,13 @@ def search_requests(searches: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return pages.select("search_id", F.col("page_no").cast("int"), url.alias("url"))
 
 
-def search_filter(listings: DataFrame, searches: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def search_filter(listings: DataFrame, searches: DataFrame) -> DataFrame:
     """Listings that satisfy their own search: min_rent <= rent <= max_rent
     (inclusive; an inverted range keeps nothing), area >= min_area and
     rooms >= rooms.  Listings of unknown searches are dropped.
 
-    Searches are a dimension table; it is broadcast only after its row count is
-    checked, otherwise the join is left to adaptive execution (which splits a
-    hot search's partition)."""
+    Adaptive execution picks the join by the size of the searches and splits the
+    partition of a hot search."""
     s = searches.select(
         "search_id",
         F.col("min_rent").alias("_min_rent"),
@@ -46,8 +45,6 @@ def search_filter(listings: DataFrame, searches: DataFrame, max_broadcast_rows:
         F.col("min_area").alias("_min_area"),
         F.col("rooms").alias("_rooms"),
     )
-    if s.count() <= max_broadcast_rows:
-        s = F.broadcast(s)
     df = listings.withColumns(
         {
             "rent_n": zero_if_missing("rent"),

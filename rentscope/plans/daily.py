@@ -69,7 +69,7 @@ def run_once(spark: SparkSession, data_dir: str, search_id: str, profile: Scorin
         SS.state_save(new_state, ignored, os.path.join(base, "state"), version=1)
         n_alerts = alerts.count()
         n_rows = ranked.count()
-        log = _log_row(spark, run_id, search_id, run_ts, n_rows, min(n_rows, profile.top_k), n_alerts, None, [1])
+        log = _log_row(spark, run_id, search_id, run_ts, n_rows, min(n_rows, profile.top_k), n_alerts, None, [])
         W.write_run_logs(log, os.path.join(base, "logs"))
     finally:
         ranked.unpersist()
@@ -140,24 +140,23 @@ def state_at(spark: SparkSession, base: str, as_of: dt.datetime) -> DataFrame:
 def collect_and_archive(spark: SparkSession, pages: DataFrame, base: str, policy: str = "stop_on_failure") -> dict:
     """Collects listings from landed pages and writes them as JSON per run,
     rejected ads with their reason and source fetch, and page outcome counts
-    per run.  Pages are parsed once; the parsed pages are kept for the three
-    outputs.  Only the listings are laid out one folder per run, which lets a
-    rerun of a run replace exactly its listings; the quarantine and the
-    outcome counts belong to this job's folder and are written whole."""
-    fetches = I.distinct_fetches(pages)
-    listings, rejected, outcomes, marked = I.collect_listings(fetches, policy)
-    marked.persist(StorageLevel.MEMORY_AND_DISK)
+    per run.  Pages are parsed and validated once, into a stored table that the
+    three outputs read.  Only the listings are laid out one folder per run, which
+    lets a rerun of a run replace exactly its listings, also by none; the
+    quarantine and the outcome counts belong to this job's folder and are
+    written whole."""
+    landed = scratch_path(spark, "elements")
+    I.fetch_elements(pages).write.parquet(landed)
+    elements = spark.read.parquet(landed)
+    listings, rejected, outcomes = I.collect_listings(elements, policy)
     paths = {
         "listings": os.path.join(base, "listings"),
         "rejected": os.path.join(base, "rejected"),
         "outcomes": os.path.join(base, "page_outcomes"),
     }
-    try:
-        W.write_raw_listings(listings, paths["listings"])
-        W.write_clustered(rejected, paths["rejected"])
-        W.write_clustered(outcomes, paths["outcomes"])
-    finally:
-        marked.unpersist()
+    W.write_raw_listings(listings, paths["listings"], runs=elements.select("run_id"))
+    W.write_clustered(rejected, paths["rejected"])
+    W.write_clustered(outcomes, paths["outcomes"])
     return paths
 
 

@@ -125,7 +125,7 @@ def report_rows(scored: DataFrame, k: int = DEFAULT_PROFILE.top_k) -> DataFrame:
 
 
 def top10_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-run top-ten report, written as one CSV per search."""
+    """Per-run top-ten report, written as one CSV per search and run."""
     base = scratch_path(spark, "top10_report")
     rep = report_rows(C.scored(spark, data_dir))
     rep.write.parquet(os.path.join(base, "rows"))
@@ -474,7 +474,7 @@ def archive_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetches(spark, data_dir):
-    return I.distinct_fetches(T.result_pages(spark, data_dir))
+    return I.distinct_fetches(I.extract_payload(T.result_pages(spark, data_dir)))
 
 
 def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,13 +482,14 @@ def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_payload_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = I.extract_payload(_fetches(spark, data_dir))
-    return df.select("run_id", "page_no", "attempt", "search_id", "outcome", "n_ads")
+    return _fetches(spark, data_dir).select("run_id", "page_no", "attempt", "search_id", "outcome", "n_ads")
 
 
 def usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fetches(spark, data_dir)
-    parts = [I.usable_pages(f, p) for p in I.POLICIES]
+    # Pages are parsed once; the three policies read their stored outcomes.
+    path = scratch_path(spark, "page_outcomes")
+    _fetches(spark, data_dir).drop("ads", "n_ads").write.parquet(path)
+    parts = [I.usable_pages(spark.read.parquet(path), p) for p in I.POLICIES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -496,7 +497,7 @@ def usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _elements(spark, data_dir):
-    return I.explode_ads(I.extract_payload(_fetches(spark, data_dir)))
+    return I.explode_ads(_fetches(spark, data_dir))
 
 
 def explode_page_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,23 +529,22 @@ def validate_page_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = I.validate_ads(_elements(spark, data_dir)).select("search_id", "reject_reason")
-    totals = v.groupBy("search_id").agg(F.count(F.lit(1)).alias("n_elements"))
-    rej = v.where(F.col("reject_reason").isNotNull()).groupBy("search_id", "reject_reason").agg(
-        F.count(F.lit(1)).alias("n_rejected")
-    )
-    return rej.join(totals, "search_id").select("search_id", "reject_reason", "n_rejected", "n_elements")
+    v = I.validate_ads(_elements(spark, data_dir))
+    counts = v.groupBy("search_id", "reject_reason").agg(F.count(F.lit(1)).alias("n_rejected"))
+    all_of_search = F.sum("n_rejected").over(Window.partitionBy("search_id"))  # one row for each reason
+    counted = counts.withColumn("n_elements", all_of_search)
+    return counted.where(F.col("reject_reason").isNotNull() & F.col("search_id").isNotNull())
 
 
 def page_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = I.extract_payload(_fetches(spark, data_dir).where(F.col("attempt") == 1))
+    f = _fetches(spark, data_dir).where(F.col("attempt") == 1)
     counts = f.groupBy("search_id", "outcome").agg(F.count(F.lit(1)).alias("n_fetches"))
     w = Window.partitionBy("search_id")
     return counts.withColumn("share", F.col("n_fetches") / F.sum("n_fetches").over(w))
 
 
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = I.extract_payload(_fetches(spark, data_dir)).select("run_id", "page_no", "attempt", "outcome")
+    f = _fetches(spark, data_dir).select("run_id", "page_no", "attempt", "outcome")
     return M.retry_recovery(f, I.RETRYABLE)
 
 

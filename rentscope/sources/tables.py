@@ -74,11 +74,13 @@ def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def scan_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed result pages in place of a live fetch: Parquet with the declared
-    page schema, or a folder of ``.html`` files (one page per file, keys taken
-    from a ``<search_id>/<run_id>/<page_no>_<attempt>.html`` layout)."""
-    if path.endswith(".parquet") or os.path.isdir(path) and not _has_html(path):
+def scan_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Landed result pages in place of a live fetch: ``parquet`` with the declared
+    page schema, or ``html`` files (one page per file, keys taken from a
+    ``<search_id>/<run_id>/<page_no>_<attempt>.html`` layout)."""
+    if file_format not in ("parquet", "html"):
+        raise ValueError(f"unknown page format {file_format!r}")
+    if file_format == "parquet":
         return spark.read.schema(schemas.RESULT_PAGES).parquet(path)
     from pyspark.sql import functions as F
 
@@ -99,10 +101,3 @@ def scan_pages(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("html"),
         F.col("_t").cast("timestamp_ntz").alias("fetched_at"),
     )
-
-
-def _has_html(path: str) -> bool:
-    for _root, _dirs, files in os.walk(path):
-        if any(f.endswith(".html") for f in files):
-            return True
-    return False

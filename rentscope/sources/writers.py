@@ -36,6 +36,19 @@ def _by_run_writer(df: DataFrame, key: str, path: str):
     return w
 
 
+def _with_emptied(df: DataFrame, key: str, runs: DataFrame | None) -> DataFrame:
+    """``df`` with a row that holds nothing but the key for each of ``runs`` that
+    has no row, so that the write replaces what such a run had before."""
+    if runs is None:
+        return df
+    return df.unionByName(runs.select(key).distinct().join(df.select(key), key, "left_anti"), allowMissingColumns=True)
+
+
+def without_emptied(df: DataFrame, key: str = "run_id") -> DataFrame:
+    """Leaves out the rows that stand for a run without rows."""
+    return df.where(F.coalesce(*(F.when(F.col(c).isNotNull(), True) for c in df.columns if c != key), F.lit(False)))
+
+
 # Raw listing archive -----------------------------------------------------------
 
 
@@ -43,10 +56,11 @@ def _by_run_writer(df: DataFrame, key: str, path: str):
 JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_raw_listings(listings: DataFrame, path: str, key: str = "run_id") -> None:
-    """UTF-8 JSON lines per run; null fields are written as explicit nulls."""
+def write_raw_listings(listings: DataFrame, path: str, key: str = "run_id", runs: DataFrame | None = None) -> None:
+    """UTF-8 JSON lines per run; null fields are written as explicit nulls.
+    ``runs`` names all runs to replace, those without listings too."""
     (
-        _by_run_writer(listings, key, path)
+        _by_run_writer(_with_emptied(listings, key, runs), key, path)
         .option("ignoreNullFields", False)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", JSON_TS)
@@ -59,7 +73,7 @@ def read_raw_listings(spark: SparkSession, path: str, schema=schemas.LISTING_ARC
     ``multiline``), typed by ``schema``; the partition column comes back typed."""
     reader = spark.read.schema(schema).option("multiLine", multiline).option("timestampNTZFormat", JSON_TS)
     df = reader.json(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return without_emptied(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
 
 # Top-k CSV report -------------------------------------------------------------
@@ -78,12 +92,12 @@ CSV_OPTIONS = {
 }
 
 
-def write_top_csv(top: DataFrame, path: str, by: str = "search_id", order: str = "ranking") -> None:
-    """One CSV file with a header per ``by`` value, rows in ``order``.  Each
-    group's rows go to one task, so a group's report is one file; rewriting a
-    group replaces its report only."""
-    df = top.repartition(_write_tasks(top.sparkSession), by).sortWithinPartitions(by, "run_id", order)
-    w = df.write.mode("overwrite").partitionBy(by)
+def write_top_csv(top: DataFrame, path: str, by: tuple[str, ...] = ("search_id", "run_id"), order: str = "ranking") -> None:
+    """One CSV file with a header per search and run, rows in ``order``.  A run's
+    rows go to one task, so its report is one file; rewriting a run replaces its
+    report only."""
+    df = top.repartition(_write_tasks(top.sparkSession), *by).sortWithinPartitions(*by, order)
+    w = df.write.mode("overwrite").partitionBy(*by)
     if _exists(top.sparkSession, path):
         w = w.option("partitionOverwriteMode", "dynamic")
     for k, v in CSV_OPTIONS.items():
@@ -104,11 +118,12 @@ def read_top_csv(spark: SparkSession, path: str, schema=schemas.TOP_REPORT) -> D
 
 def write_run_logs(runs: DataFrame, path: str, key: str = "run_id", by_run: bool = True) -> None:
     """One JSON record per run, partitioned by run; rewriting a run replaces only
-    its record.  Records without a run id go to the null partition.  With
+    its record.  A record without a run id is keyed by its log file.  With
     ``by_run`` off, a job that owns ``path`` writes its records whole, sorted
     by run."""
     if by_run:
-        _by_run_writer(runs, key, path).option("ignoreNullFields", False).json(path)
+        records = runs.withColumn("record", F.coalesce(F.col(key).cast("string"), "log_file"))
+        _by_run_writer(records, "record", path).option("ignoreNullFields", False).json(path)
     else:
         runs.sortWithinPartitions(key).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
@@ -132,6 +147,8 @@ def write_clustered(df: DataFrame, path: str, key: str = "run_id") -> None:
     df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
-def write_by_run(df: DataFrame, path: str, key: str = "run_id") -> None:
-    """Parquet partitioned by ``key``; rewriting a key replaces only its files."""
-    _by_run_writer(df, key, path).parquet(path)
+def write_by_run(df: DataFrame, path: str, key: str = "run_id", runs: DataFrame | None = None) -> None:
+    """Parquet partitioned by ``key``; rewriting a key replaces only its files.
+    ``runs`` names all keys to replace, those without rows too, which readers
+    leave out with ``without_emptied``."""
+    _by_run_writer(_with_emptied(df, key, runs), key, path).parquet(path)

@@ -1,11 +1,12 @@
 """Ingesting result pages as they land.
 
 Pages of one run may land over several micro-batches, and a late retry may
-land days later.  Each micro-batch therefore (1) stores its raw pages in a
-landing table, one folder per batch, and (2) recollects the listings of every
-run it touched from all landed pages of that run, replacing those runs'
-listings, rejected ads and page outcomes.  Both writes are keyed (by batch and
-by run), so a replayed batch rewrites the same files.
+land days later.  Each micro-batch therefore (1) parses its pages and stores their
+ads in a landing table, one folder per batch, and (2) recollects the listings of
+every run it touched from all landed ads of that run, replacing those runs'
+listings, rejected ads and page outcomes, also where nothing is left of them.
+Both writes are keyed (by batch and by run), so a replayed batch rewrites the
+same files.
 """
 
 from __future__ import annotations
@@ -30,13 +31,13 @@ class PageIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(self.landing, f"batch_id={batch_id}"))
-        landed = spark.read.schema(schemas.RESULT_PAGES).parquet(self.landing)
-        touched = batch.select("run_id").distinct()
-        pages = landed.join(touched, "run_id", "left_semi")
-        listings, rejected, outcomes, marked = I.collect_listings(I.distinct_fetches(pages), self.policy)
-        W.write_raw_listings(listings, os.path.join(self.base, "listings"))
-        W.write_by_run(rejected, os.path.join(self.base, "rejected"))
+        I.fetch_elements(batch).write.mode("overwrite").parquet(os.path.join(self.landing, f"batch_id={batch_id}"))
+        landed = spark.read.parquet(self.landing)
+        touched = landed.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+        elements = landed.drop("batch_id").join(touched, "run_id", "left_semi")
+        listings, rejected, outcomes = I.collect_listings(elements, self.policy)
+        W.write_raw_listings(listings, os.path.join(self.base, "listings"), runs=touched)
+        W.write_by_run(rejected, os.path.join(self.base, "rejected"), runs=touched)
         W.write_by_run(outcomes, os.path.join(self.base, "page_outcomes"))
 
 
