@@ -3,8 +3,9 @@
 A record is framed as in TFRecord files: the length of its data as a 64-bit
 integer, the masked checksum of those 8 bytes, the data, and the masked checksum
 of the data.  The checksum is CRC-32C.  The data of a record are the ids of one
-document as little-endian 32-bit integers.  The index is a separate table with
-the file, the offset and the length of each record.
+document as little-endian integers, of 16 bits where the vocabulary allows it and
+else of 32.  The index is a separate table with the file, the offset and the
+length of each record; its bytes and tokens tell the width of the ids.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ INDEX = "file_no int, file string, record long, doc_id long, offset long, n_byte
 BLOCK = 8_000_000
 #: Bytes that are summed one after another; such lanes are summed side by side.
 LANE = 256
+#: Bytes of a record beside its data.
+FRAME = 16
 
 
 def after_zeros(sums: np.ndarray, n_bytes: int) -> np.ndarray:
@@ -55,20 +58,31 @@ while len(SHIFTS) < 32:
     SHIFTS.append(moved(moved(EACH_BYTE, SHIFTS[-1]), SHIFTS[-1]))
 
 
+def before_ones() -> bytes:
+    """The four bytes after which a sum that started from 0 has all bits set, as every checksum starts."""
+    found = 0xFFFFFFFF
+    for _ in range(32):
+        found = (found ^ 0x82F63B78) << 1 | 1 if found >> 31 else found << 1
+    return struct.pack("<I", found)
+
+
+START = np.frombuffer(before_ones(), np.uint8)
+
+
 def masked_crcs(parts: list[bytes]) -> list[int]:
-    """The masked CRC-32C of each byte string of 4 bytes or more, for all of them at once.
+    """The masked CRC-32C of each byte string, for all of them at once.
 
-    Zeros in front don't change a sum that starts from 0, so each string is padded
-    there to whole lanes.  A lane's sum is then moved by the lanes behind it, and
-    the lanes of a string are joined by exclusive or."""
+    Zeros in front don't change a sum that starts from 0, so each string, with
+    START before it, is padded there to whole lanes.  A lane's sum is then moved by
+    the lanes behind it, and the lanes of a string are joined by exclusive or."""
     if not parts:
         return []
-    lanes = np.array([-(-len(p) // LANE) for p in parts], np.int64)
+    lanes = np.array([-(-(len(p) + len(START)) // LANE) for p in parts], np.int64)
     ends = np.cumsum(lanes)
     data = np.zeros(int(ends[-1]) * LANE, np.uint8)
     for part, end in zip(parts, (ends * LANE).tolist()):
         data[end - len(part) : end] = np.frombuffer(part, np.uint8)
-        data[end - len(part) : end - len(part) + 4] ^= 0xFF  # the sum of a string starts from all ones
+        data[end - len(part) - len(START) : end - len(part)] = START
     sums = np.zeros(len(data) // LANE, np.uint32)
     for pair in np.ascontiguousarray(data.view("<u2").reshape(-1, LANE // 2).T):
         sums = TABLE[(sums ^ pair) & 0xFFFF] ^ sums >> 16
@@ -108,18 +122,21 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, number = word_encoder(tokenizer_path), TaskContext.get().partitionId()
+        width = 2 if max(end_id, encoder.library.get_vocab_size() - 1) < 1 << 16 else 4
+        end = end_id.to_bytes(4, "little")
+        data = lambda text: np.frombuffer(b"".join([*encoder.encode(text), end]), "<u4").astype(f"<u{width}").tobytes()
         store, place = FileSystem.from_uri(folder)
         name = f"records-{number:05d}-{uuid.uuid4().hex}.bin"
         store.create_dir(place, recursive=True)
         record = offset = before = 0
         with store.open_output_stream(posixpath.join(place, name)) as out:
             for batch in batches:
-                for ids, parts in blocks(batch["doc_id"], (b"".join([*encoder.encode(x), end_id.to_bytes(4, "little")]) for x in batch["text"])):
+                for ids, parts in blocks(batch["doc_id"], map(data, batch["text"])):
                     rows = []
                     for doc_id, part, whole in zip(ids, parts, framed(parts)):
                         out.write(whole)
-                        rows.append((number, name, record, doc_id, offset, len(whole), before, len(part) // 4))
-                        record, offset, before = record + 1, offset + len(whole), before + len(part) // 4
+                        rows.append((number, name, record, doc_id, offset, len(whole), before, len(part) // width))
+                        record, offset, before = record + 1, offset + len(whole), before + len(part) // width
                     yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     names = [field.split()[0] for field in INDEX.split(", ")]
@@ -148,7 +165,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records that rows of the index name, in the order of those rows, with their ``ids`` as bytes.
+    """The records that rows of the index name, in the order of those rows, with their ``ids`` as little-endian 32-bit integers.
 
     The index may be filtered or shuffled first.  Lengths and checksums are checked."""
 
@@ -165,7 +182,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             file.close()
                         name, file = wanted, store.open_input_file(posixpath.join(place, wanted))
                     records.append(file.read_at(n_bytes, offset))
-                yield rows.assign(ids=unframed(records))
+                widths = (rows["n_bytes"] - FRAME) // rows["n_tokens"]  # a record has its end id at least
+                yield rows.assign(ids=[np.frombuffer(x, f"<u{n}").astype("<u4").tobytes() for x, n in zip(unframed(records), widths)])
         if file:
             file.close()
 
@@ -179,9 +197,9 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     files = index.groupBy("file_no").agg(F.sum("n_tokens").alias("in_file"))
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     starts = files.select("file_no", F.coalesce(F.sum("in_file").over(earlier), F.lit(0)).alias("before_file"))
-    return read_records(index, folder).join(starts, "file_no").select(
-        "doc_id",
-        (F.col("before_file") + F.col("tokens_before")).alias("start"),
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"),
+    stored = read_records(index, folder).select(
+        "doc_id", "file_no", "tokens_before", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    return stored.join(F.broadcast(starts), "file_no").select(  # one row for each file
+        "doc_id", (F.col("before_file") + F.col("tokens_before")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -123,7 +123,7 @@ def slow_masked_crc(data):
 
 def test_checksums_against_bit_by_bit_sums():
     draw = random.Random(6)
-    parts = [draw.randbytes(n) for n in (4, 5, 8, 255, 256, 257, 1000, 3333, 70_000)]
+    parts = [draw.randbytes(n) for n in (0, 1, 2, 3, 4, 5, 8, 255, 256, 257, 1000, 3333, 70_000)]
     assert record_files.masked_crcs(parts) == [slow_masked_crc(p) for p in parts]
     assert record_files.unframed(record_files.framed(parts)) == parts
     damaged = record_files.framed(parts)
