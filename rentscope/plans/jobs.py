@@ -125,13 +125,11 @@ def report_rows(scored: DataFrame, k: int = DEFAULT_PROFILE.top_k) -> DataFrame:
 
 
 def top10_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-run top-ten report, written as one CSV per search and run."""
-    base = scratch_path(spark, "top10_report")
-    rep = report_rows(C.scored(spark, data_dir))
-    rep.write.parquet(os.path.join(base, "rows"))
-    rows = spark.read.parquet(os.path.join(base, "rows"))
-    W.write_top_csv(rows, os.path.join(base, "csv"))
-    return rows.select(*[f.name for f in schemas.TOP_REPORT.fields])
+    """The top-ten report of every archived run, written as one CSV per search and
+    run and read back from these files."""
+    path = scratch_path(spark, "top10_report")
+    W.write_top_csv(report_rows(C.scored(spark, data_dir)), path)
+    return W.read_top_csv(spark, path)
 
 
 def global_listing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,8 +353,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def retain_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest 50 run-log records of each search; the rest are pruned from the log folder."""
     base = scratch_path(spark, "run_logs")
-    logs = T.run_logs(spark, data_dir)
-    W.write_by_run(logs, base, key="search_id")
+    # Ranges of log files, so that a search with many logs is written by several tasks.
+    logs = T.run_logs(spark, data_dir).repartitionByRange("search_id", "log_file")
+    logs.write.partitionBy("search_id").parquet(base)
     kept = R.retain_runs(spark.read.schema(schemas.RUN_LOGS).parquet(base), 50)
     # Rewrite each search's folder with its retained records (dynamic overwrite
     # replaces only those folders), via a staged copy so no job overwrites

@@ -83,13 +83,14 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "quoteAll": "false",
 }
+# Empty text is written as "" and null as nothing; on reading, the mark keeps them apart.
+EMPTY = "\u0001"
 
 
 def write_top_csv(top: DataFrame, path: str, by: tuple[str, ...] = ("search_id", "run_id"), order: str = "ranking") -> None:
@@ -106,11 +107,13 @@ def write_top_csv(top: DataFrame, path: str, by: tuple[str, ...] = ("search_id",
 
 
 def read_top_csv(spark: SparkSession, path: str, schema=schemas.TOP_REPORT) -> DataFrame:
-    r = spark.read.schema(schema)
+    """Reports written by ``write_top_csv``, with every value as it was."""
+    r = spark.read.schema(schema).option("emptyValue", EMPTY).option("multiLine", True)
     for k, v in CSV_OPTIONS.items():
         r = r.option(k, v)
     df = r.csv(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    text = lambda f: F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+    return df.select(*[text(f) if f.dataType.simpleString() == "string" else F.col(f.name) for f in schema.fields])
 
 
 # Run logs ----------------------------------------------------------------------
