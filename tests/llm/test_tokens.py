@@ -127,7 +127,7 @@ def test_checksums_against_bit_by_bit_sums():
     assert record_files.masked_crcs(parts) == [slow_masked_crc(p) for p in parts]
     assert record_files.unframed(record_files.framed(parts)) == parts
     damaged = record_files.framed(parts)
-    damaged[3] = damaged[3][:20] + bytes([damaged[3][20] ^ 1]) + damaged[3][21:]
+    damaged[7] = damaged[7][:20] + bytes([damaged[7][20] ^ 1]) + damaged[7][21:]
     with pytest.raises(ValueError):
         record_files.unframed(damaged)
 
