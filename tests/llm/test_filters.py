@@ -121,6 +121,13 @@ def test_recurring_lines(spark, odd_docs, no_docs):
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_short_lines_recur_alike_in_any_corpus(spark):
+    rows = [(i, "Read more\n" * (i % 4000 == 0) + f"text{'abcdefghij'[i % 10]}" * (i + 1 < 2), None, None, 0) for i in range(12000)]
+    docs = spark.createDataFrame(rows, SCHEMA)  # made up for the test: three documents share a short line
+    for part in (docs, docs.where("doc_id % 4000 = 0")):
+        assert {r["doc_id"] for r in line_templates.drop_recurring_lines(part).where("n_dropped > 0").collect()} == {4000, 8000}
+
+
 def test_languages(spark, sf_mid, odd_docs, no_docs):
     found = language_id.document_languages(spark, sf_mid).join(spark.read.parquet(os.path.join(sf_mid, "documents.parquet")), "doc_id")
     unseen = found.where("held_out").collect()
