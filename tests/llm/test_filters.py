@@ -110,13 +110,14 @@ def test_recurring_lines(spark, odd_docs, no_docs):
         (1, "User 17 has logged in from host alpha today\nfirst", "first"),
         (2, "second\nUser 4 has logged in from host alpha today\n\nend", "second\n\nend"),
         (3, " ".join(long), None), (4, " ".join(changed) + "\nrest", "rest"),
-        (5, "User 9 has logged out from host alpha today", None), (6, "short", None), (7, "short", None), (8, None, None),
+        (5, "User 9 has logged out from host alpha today", ""), (10, "User 9 was thrown out of host beta today", None), (6, "short", None), (7, "short", None), (8, None, None),
         (9, "x y\n" * 3, None),
+        (11, " ".join(["CHANGED", *long[1:5], "CHANGED", *long[6:]]), ""),
     ]
     docs = spark.createDataFrame([(i, t, None, None, 0) for i, t, _ in rows], SCHEMA).withColumn("lines", F.lit("own"))
     found = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(docs).collect()}
     for i, text, rest in rows:
-        assert found[i]["text"] == (rest if i in (2, 4) else text) and found[i]["n_dropped"] == (i in (2, 4))
+        assert found[i]["text"] == (text if rest is None or i == 1 else rest) and found[i]["n_dropped"] == (i in (2, 4, 5, 11))
     assert line_templates.drop_recurring_lines(odd_docs).count() == odd_docs.count()
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
