@@ -3,7 +3,8 @@
 Two things are looked for.  Given phrases are found wherever their words stand
 one after another.  License templates are found by an exact set-similarity join
 of text blocks with templates: a block matches if it contains a given share of a
-template's distinct words.  Words are ordered by how rare they are in the corpus.
+template's distinct words.  Blocks are lines, sentences, and overlapping runs of
+words that go on across line breaks and abbreviations.  Words are ordered by how rare they are in the corpus.
 A match must share one of the rarest words of the template, so only such blocks
 are joined, and those with too few words left behind the shared one are dropped
 before the sets are compared.
@@ -59,11 +60,33 @@ def with_phrase_places(docs: DataFrame, text: Column, phrases: dict[str, str]) -
     }).drop("_places")
 
 
-def reduced_blocks(text: Column, vocabulary: list[str], least: int) -> Column:
-    """The lines and sentences of a text, each as its distinct words out of ``vocabulary``; only those with ``least`` of them."""
-    known = F.array(*map(F.lit, vocabulary))
-    blocks = F.transform(F.split(text, r"\n|[.!?;]+[\x20\x09-\x0D]+"), lambda x: F.array_intersect(F.split(F.lower(x), f"{OTHER}+"), known))
-    return F.filter(blocks, lambda x: F.size(x) >= least)
+def needed_words(template: str, contained: float) -> int:
+    """How many of a template's distinct words a block must have."""
+    size = len(set(template.split()))
+    return next(n for n in range(1, size + 1) if n >= contained * size)
+
+
+def telling_words(templates: dict[str, str], contained: float) -> list[str]:
+    """Words of which every text that matches a template has one: of each template as many as make a match without them impossible."""
+    longest = {t: sorted(set(t.split()), key=lambda w: (-len(w), w)) for t in templates.values()}
+    return sorted({w for t, own in longest.items() for w in own[: len(own) - needed_words(t, contained) + 1]})
+
+
+def with_blocks(docs: DataFrame, text: Column, templates: dict[str, str], contained: float) -> DataFrame:
+    """Adds ``blocks``, each as its distinct words out of the templates; only those with enough of them for any template.
+
+    Every run of as many words as the longest template has lies in one block."""
+    known = F.array(*map(F.lit, sorted(set(" ".join(templates.values()).split()))))
+    least = min(needed_words(t, contained) for t in templates.values())
+    step = max(len(t.split()) for t in templates.values())
+    lowered = docs.withColumn("_lower", F.lower(text))
+    telling = reduce(Column.__or__, (F.col("_lower").contains(w) for w in telling_words(templates, contained)))
+    split = lowered.withColumn("_words", F.when(telling, F.filter(F.split("_lower", f"{OTHER}+"), lambda w: w != "")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(step))
+    runs = F.transform(starts, lambda i: F.array_intersect(F.slice("_words", i, 2 * step), known))
+    parts = F.transform(F.split("_lower", r"\n|[.!?;]+[\x20\x09-\x0D]+"), lambda x: F.array_intersect(F.split(x, f"{OTHER}+"), known))
+    blocks = F.filter(F.array_distinct(F.concat(parts, runs)), lambda x: F.size(x) >= least)
+    return split.withColumn("blocks", F.when(F.col("_words").isNotNull(), blocks)).drop("_lower", "_words")
 
 
 def template_matches(rows: DataFrame, templates: dict[str, str], contained: float) -> DataFrame:
@@ -76,7 +99,7 @@ def template_matches(rows: DataFrame, templates: dict[str, str], contained: floa
     spark, prefixes = rows.sparkSession, []
     for label, own in words.items():
         places = sorted(order.index(w) + 1 for w in own)
-        needed = next(n for n in range(1, len(places) + 1) if n >= contained * len(places))
+        needed = needed_words(templates[label], contained)
         prefixes += [(label, places, needed, at, place) for at, place in enumerate(places[: len(places) - needed + 1])]
     wanted = spark.createDataFrame(prefixes, "label string, places array<int>, needed int, at int, place int")
     ranked = blocks.select("row", F.array_sort(F.transform("block", lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int"))).alias("own"))
@@ -97,18 +120,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     ``score`` is 1 where a phrase stands, else the largest share of a template in
     one block, or 0.  A null text counts as empty.  No documents give no rows."""
     text = F.coalesce("text", F.lit(""))
-    words = {label: len(set(template.split())) for label, template in templates.items()}
-    vocabulary = sorted(set(" ".join(templates.values()).split()))
-    least = min(next(n for n in range(1, size + 1) if n >= contained * size) for size in words.values())
     placed = with_phrase_places(docs.select("doc_id", "text"), text, phrases)
-    scanned = saved(
-        placed.withColumns({
-            "row": F.monotonically_increasing_id(),
-            "n_words": F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long"),
-            "blocks": reduced_blocks(text, vocabulary, least),
-        }).drop("text"),
-        "scanned",
-    )
+    numbered = placed.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long")})
+    scanned = saved(with_blocks(numbered, text, templates, contained).drop("text"), "scanned")
     matches = template_matches(scanned.where(F.size("blocks") > 0), templates, contained)
     every = F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>"))))
     return scanned.join(matches, "row", "left").select(

@@ -76,7 +76,10 @@ def test_phrases_and_templates(spark, odd_docs, small_docs, no_docs):
         "Text. All\nrights -- reserved? all rights\nGeneral Public License": "gpl,reserved",
         "Nothing here.\nLicensed under the Apache License, Version 2.0.": "apache-2.0",
         "Released under the license of MIT.\nMore text": "mit",
-        "licensed under the\napache\nlicense version 2 0": "",
+        "licensed under the\napache\nlicense version 2 0": "apache-2.0",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "mpl-2.0",
+        "Licensed under the terms below. " + "More words. " * 20 + "The Apache license, version 2.0": "",
     }
     own = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(notices)], SCHEMA)
     for docs in (own, odd_docs, small_docs):
@@ -98,7 +101,9 @@ def test_template_join_finds_every_block(spark):
     texts = ["\n".join(" ".join(draw.choice(words) for _ in range(draw.randint(0, 12))) for _ in range(3)) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
     for r in license_scan.scan_licenses(docs, {"zz": "zz"}, templates, 0.7).collect():
-        shares = {k: max(len(set(t.split()) & set(x.split())) / len(t.split()) for x in texts[r["doc_id"]].split("\n")) for k, t in templates.items()}
+        own, step = texts[r["doc_id"]].split(), max(len(t.split()) for t in templates.values())
+        blocks = [*(x.split() for x in texts[r["doc_id"]].split("\n")), *(own[i : i + 2 * step] for i in range(0, len(own), step))]
+        shares = {k: max(len(set(t.split()) & set(x)) / len(t.split()) for x in blocks) for k, t in templates.items()}
         assert r["labels"] == ",".join(sorted(k for k, s in shares.items() if s >= 0.7))
         assert r["score"] == pytest.approx(max((s for s in shares.values() if s >= 0.7), default=0))
 
