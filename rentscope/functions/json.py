@@ -16,16 +16,6 @@ def kind(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(F.try_element_at(names, head), F.lit("number")))
 
 
-def field(v: Column, name: str) -> Column:
-    """Member ``name`` of an object variant as a variant; SQL null when absent."""
-    return F.try_variant_get(v, "$." + name, "variant")
-
-
 def as_string(v: Column) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(kind(v) == "string", F.try_variant_get(v, "$", "string"))
-
-
-def as_array(v: Column) -> Column:
-    """The value as ``array<variant>`` when it is a JSON array, else null."""
-    return F.try_variant_get(v, "$", "array<variant>")

@@ -1,4 +1,6 @@
-"""Text cleaning and lenient number reading."""
+"""Text cleaning, lenient number reading and local times."""
+
+import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +43,9 @@ def parse_local_ts(c) -> Column:
         | t.rlike(r"^\d{4}-\d{2}-\d{2}$")
     )
     return F.when(shape, t.try_cast("timestamp_ntz"))
+
+
+def local_time(at: dt.datetime) -> Column:
+    """A local time as a ``timestamp_ntz`` literal.  Going through text keeps the
+    time zones of the session and of Python out of it."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

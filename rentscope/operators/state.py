@@ -8,16 +8,12 @@ other would produce, in one query, from each url's series ordered by run time
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.text import parse_local_ts
+from rentscope.functions.text import local_time, parse_local_ts
 from rentscope.operators.ranking import lag_within
 
-ORDER = ("run_ts", "run_id")
-
 
 def typed_seen(raw: DataFrame) -> DataFrame:
     """State rows with ``first_seen`` parsed from its three text shapes."""
@@ -42,7 +38,7 @@ def upsert_state(ranked: DataFrame, seen: DataFrame, run_ts) -> DataFrame:
     urls keep theirs (or take run_ts if they had none) and take the new score;
     urls absent from the run stay unchanged.  Applying the same run twice gives
     the same state."""
-    ts = F.lit(run_ts).cast("timestamp_ntz") if not hasattr(run_ts, "_jc") else run_ts
+    ts = run_ts if isinstance(run_ts, Column) else local_time(run_ts)
     run = ranked.where(F.col("url") != "").groupBy("url").agg(F.min("score").alias("_score"))
     s = seen.alias("s")
     return (
@@ -118,8 +114,3 @@ def history_alerts(
     )
     out = t.withColumn("alert_type", kind).drop("_ignored", "known_before", "prev_score")
     return out if keep_all else out.where(F.col("alert_type").isNotNull())
-
-
-def order_runs(runs: DataFrame, keys: Sequence[str] = ORDER) -> DataFrame:
-    """Distinct run records (copies count once)."""
-    return runs.dropDuplicates(["run_id"])

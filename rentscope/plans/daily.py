@@ -6,7 +6,6 @@ Every output is keyed by run (alerts, reports, logs, archives) or versioned
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -21,10 +20,11 @@ from rentscope.operators import scoring as S
 from rentscope.operators.state import upsert_state
 from rentscope.plans import common as C
 from rentscope.profile import DEFAULT_PROFILE, ScoringProfile
-from rentscope.session import scratch_path
+from rentscope.session import finished_job, scratch_path
 from rentscope.sources import state_store as SS
 from rentscope.sources import tables as T
 from rentscope.sources import writers as W
+from rentscope.sources.state_history import save_history
 
 
 def _report(ranked_rows: DataFrame, k: int) -> DataFrame:
@@ -99,9 +99,7 @@ def write_history(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     for all searches, as a single query.  Writes:
 
     * ``alerts``: alerts partitioned by run_id;
-    * ``state_changes``: for each run, the state entries it changed (url, run,
-      run_ts, last_score, first_seen), from which the state after any run is
-      read back (see ``state_at``);
+    * ``states``: the state after every run (see ``rentscope.sources.state_history``);
     * ``state/v=<n>``: the final state snapshot, marked complete last.
     """
     base = out_dir or scratch_path(spark, "history")
@@ -114,24 +112,16 @@ def write_history(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     ranked = spark.read.parquet(os.path.join(base, "ranked"))
     alerts, carried, final = C.history(ranked, runs, seen, ignored, profile)
     W.write_by_run(alerts.select(*A.ALERT_COLUMNS), os.path.join(base, "alerts"))
-    changes = carried.select("url", "run_id", "run_ts", F.col("score").alias("last_score"))
-    changes.write.mode("overwrite").parquet(os.path.join(base, "state_changes"))
-    seen.write.mode("overwrite").parquet(os.path.join(base, "state_seed"))
+    save_history(carried, seen, os.path.join(base, "states"))
     SS.state_save(final, ignored, os.path.join(base, "state"), version=1)
     return base
 
 
-def state_at(spark: SparkSession, base: str, as_of: dt.datetime) -> DataFrame:
-    """The state after the last run with run_ts < ``as_of``, read from the saved
-    seed and per-run state changes of ``write_history``."""
-    from rentscope.operators.state import final_state
-
-    seed = spark.read.schema(schemas.SEEN).parquet(os.path.join(base, "state_seed"))
-    changes = spark.read.parquet(os.path.join(base, "state_changes")).where(
-        F.col("run_ts") < F.lit(as_of).cast("timestamp_ntz")
-    )
-    per_run = changes.select("url", "run_id", "run_ts", F.col("last_score").alias("score"))
-    return final_state(per_run, seed)
+def saved_history(spark: SparkSession, data_dir: str) -> str:
+    """The folder of ``write_history`` for these tables as they are now.  Only where no
+    finished job has left one are the runs applied again."""
+    inputs = [T.table_path(data_dir, name) for name in ("listing_archive", "search_runs", "seen_state", "ignored_urls")]
+    return finished_job(spark, "history", inputs, lambda: write_history(spark, data_dir))
 
 
 # Landed pages ----------------------------------------------------------------------------------
@@ -180,6 +170,7 @@ def monitor_landed(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     alerts, carried, final = C.history(ranked, runs, seen, ignored, profile)
     W.write_by_run(alerts.select(*A.ALERT_COLUMNS), os.path.join(base, "alerts"))
     W.write_top_csv(_report(ranked, profile.top_k), os.path.join(base, "report"))
+    save_history(carried, seen, os.path.join(base, "states"))
     SS.state_save(final, ignored, os.path.join(base, "state"), version=1)
     # One log record per landed run.
     alerts_back = spark.read.schema(schemas.ALERTS).parquet(os.path.join(base, "alerts"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope import schemas
-from rentscope.functions.text import parse_local_ts, strip_ws
+from rentscope.functions.text import local_time, parse_local_ts, strip_ws
 from rentscope.operators import alerts as A
 from rentscope.operators import ingest as I
 from rentscope.operators import ranking as R
@@ -23,11 +23,13 @@ from rentscope.operators import scoring as S
 from rentscope.operators import market as M
 from rentscope.operators.search import search_filter, search_requests as build_requests
 from rentscope.plans import common as C
+from rentscope.plans.daily import collect_and_archive, monitor_landed, run_once, saved_history
 from rentscope.profile import DEFAULT_PROFILE
 from rentscope.session import scratch_path
 from rentscope.sources import state_store as SS
 from rentscope.sources import tables as T
 from rentscope.sources import writers as W
+from rentscope.sources.state_history import state_before
 
 ARCHIVE_CUTOFF = dt.datetime(2026, 9, 1)
 STATE_AS_OF = dt.datetime(2026, 5, 1)
@@ -176,8 +178,6 @@ def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest archived run of the busiest search, top ten with alert marks,
     judged against the saved state; writes its report, alerts, new state and log."""
-    from rentscope.plans.daily import run_once
-
     return run_once(spark, data_dir, BUSIEST_SEARCH)
 
 
@@ -237,33 +237,21 @@ def export_state_document(spark: SparkSession, data_dir: str) -> DataFrame:
 # History of runs ---------------------------------------------------------------------
 
 
-def history_outputs(spark: SparkSession, data_dir: str):
-    """Runs the carried-state history over every archived run and writes its
-    alerts per run, the per-run state changes and the final snapshot.  Returns
-    the folder holding them."""
-    from rentscope.plans.daily import write_history
-
-    return write_history(spark, data_dir)
-
-
 def monitor_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = history_outputs(spark, data_dir)
+    base = saved_history(spark, data_dir)
     return spark.read.schema(schemas.ALERTS).parquet(os.path.join(base, "alerts")).select(*A.ALERT_COLUMNS)
 
 
 def monitor_history_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = history_outputs(spark, data_dir)
+    base = saved_history(spark, data_dir)
     seen, _ = SS.state_load(spark, os.path.join(base, "state"))
     return seen
 
 
 def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carried state after the last archived run before 2026-05-01, read
-    from the saved per-run state versions."""
-    from rentscope.plans.daily import state_at
-
-    base = history_outputs(spark, data_dir)
-    return state_at(spark, base, STATE_AS_OF)
+    from the states that the history job has saved."""
+    return state_before(spark, os.path.join(saved_history(spark, data_dir), "states"), STATE_AS_OF)
 
 
 def alerts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +311,7 @@ def conflicting_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived search run: listings, top rows, alerts and known urls, with status."""
-    runs = C.runs(spark, data_dir).where(F.col("run_ts") < F.lit(ARCHIVE_CUTOFF).cast("timestamp_ntz"))
+    runs = C.runs(spark, data_dir).where(F.col("run_ts") < local_time(ARCHIVE_CUTOFF))
     arch = C.archive(spark, data_dir)
     seen = C.seen(spark, data_dir)
     counts = arch.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_listings"))
@@ -549,8 +537,6 @@ def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated listings from landed pages (stop-on-failure), archived as JSON per run."""
-    from rentscope.plans.daily import collect_and_archive
-
     base = scratch_path(spark, "collect")
     paths = collect_and_archive(spark, T.result_pages(spark, data_dir), base)
     return W.read_raw_listings(spark, paths["listings"], schemas.COLLECTED_LISTINGS)
@@ -559,16 +545,12 @@ def collect_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job over the landed runs: alerts, with reports, state, logs and
     archives written along the way."""
-    from rentscope.plans.daily import monitor_landed
-
     base = monitor_landed(spark, data_dir)
     return spark.read.schema(schemas.ALERTS).parquet(os.path.join(base, "alerts")).select(*A.ALERT_COLUMNS)
 
 
 def run_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-log record written for each landed run."""
-    from rentscope.plans.daily import monitor_landed
-
     base = monitor_landed(spark, data_dir)
     return W.read_run_logs(spark, os.path.join(base, "logs"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import schemas
-from rentscope.operators.state import typed_seen
 
 VERSION = re.compile(r"^v=(\d+)$")
 
@@ -75,11 +74,15 @@ def state_save(seen: DataFrame, ignored: DataFrame, root: str, version: int) ->
     base = os.path.join(root, f"v={version}")
     ignored.select("url").write.mode("overwrite").parquet(os.path.join(base, "ignored"))
     seen.select("url", "first_seen", "last_score").write.mode("overwrite").parquet(os.path.join(base, "seen"))
-    fs, p, jvm = _fs(spark, base)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
+    mark_complete(spark, base)
     return base
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, p, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
+
+
 # JSON state document ---------------------------------------------------------------
 
 DOC_SCHEMA = "ignored array<string>, seen map<string, struct<first_seen:string, last_score:double>>"
@@ -160,5 +163,3 @@ def read_state_document(spark: SparkSession, path: str, on_corrupt: str = "error
     return seen, ignored
 
 
-def load_seen(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    return typed_seen(raw)

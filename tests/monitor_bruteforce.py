@@ -111,7 +111,7 @@ def distinct_runs(data_dir):
     return runs
 
 
-def history(data_dir, until=None):
+def history(data_dir, until=None, last=None):
     by_run = archive_by_run(data_dir)
     runs = distinct_runs(data_dir)
     state = load_state(pq.read_table(f"{data_dir}/seen_state.parquet").to_pylist())
@@ -119,7 +119,7 @@ def history(data_dir, until=None):
     alerts = []
     order = sorted((runs[r]["run_ts"], r) for r in by_run if r in runs)
     for ts, run in order:
-        if until is not None and ts >= until:
+        if (until is not None and ts >= until) or (last is not None and (ts, run) > last):
             continue
         alerts += apply_run(by_run[run], ts, state, ignored)
     return alerts, state

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rentscope.plans import jobs
-from rentscope.plans.daily import write_history, state_at
+from rentscope.plans.daily import saved_history
+from rentscope.sources.state_history import state_after, state_before
 from rentscope.streaming.monitor import current, current_ledger, run_monitor_stream
 from tests import monitor_bruteforce as MB
 from tests.helpers import norm, rows_of_spark
@@ -43,10 +44,21 @@ def test_history_state_equal_run_by_run(spark, data_dir):
 def test_state_as_of_reads_saved_versions(spark, data_dir):
     _, state = MB.history(data_dir, until=dt.datetime(2026, 5, 1))
     assert rows_of_spark(jobs.state_as_of(spark, data_dir)) == state_rows(state)
-    base = write_history(spark, data_dir)
-    later = dt.datetime(2026, 7, 1)
-    _, state2 = MB.history(data_dir, until=later)
-    assert rows_of_spark(state_at(spark, base, later)) == state_rows(state2)
+    base = saved_history(spark, data_dir)
+    assert saved_history(spark, data_dir) == base  # the runs are not applied again
+    root = os.path.join(base, "states")
+    for at in (dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 17, 12), dt.datetime(2027, 1, 1)):
+        _, state = MB.history(data_dir, until=at)
+        assert rows_of_spark(state_before(spark, root, at)) == state_rows(state)
+
+
+def test_state_after_a_run(spark, data_dir):
+    runs = MB.distinct_runs(data_dir)
+    order = sorted((runs[r]["run_ts"], r) for r in MB.archive_by_run(data_dir) if r in runs)
+    root = os.path.join(saved_history(spark, data_dir), "states")
+    for ts, run in (order[0], order[len(order) // 2], order[-1]):
+        _, state = MB.history(data_dir, last=(ts, run))
+        assert rows_of_spark(state_after(spark, root, ts, run)) == state_rows(state)
 
 
 def test_stream_alerts_equal_landing_order_simulation(spark, data_dir):
