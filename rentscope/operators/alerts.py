@@ -8,7 +8,7 @@ state grow with the data, so join strategy is left to adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.profile import DEFAULT_PROFILE, ScoringProfile
@@ -99,3 +99,18 @@ def alerts(top: DataFrame, seen: DataFrame, ignored: DataFrame, profile: Scoring
     """New and improvement alerts of top rows, with a message line."""
     marked = classify(top, seen, ignored, profile).where(F.col("alert_type").isNotNull())
     return marked.withColumn("message", alert_message())
+
+
+def corrections(sent: DataFrame, true: DataFrame) -> DataFrame:
+    """What turns the alerts that were sent into the true ones: 'send' what is missing,
+    'withdraw' what doesn't hold and 'retype' what is of the other type.
+
+    Alerts are matched by run and url; of several for one url in a run, the best-ranked match."""
+    nth = F.row_number().over(Window.partitionBy("run_id", "url").orderBy("ranking"))  # at most k rows
+    a, b = sent.withColumn("nth", nth).alias("a"), true.withColumn("nth", nth).alias("b")
+    same = (F.col("a.run_id") == F.col("b.run_id")) & F.col("a.url").eqNullSafe(F.col("b.url")) & (F.col("a.nth") == F.col("b.nth"))
+    both = a.join(b, same, "full_outer")
+    what = F.when(F.col("a.run_id").isNull(), "send").when(F.col("b.run_id").isNull(), "withdraw")
+    what = what.when(F.col("a.alert_type") != F.col("b.alert_type"), "retype")
+    values = [F.coalesce(F.col(f"b.{c}"), F.col(f"a.{c}")).alias(c) for c in ("run_id", "ranking", "search_id", "alert_type", "url", "score")]
+    return both.select(*values, what.alias("correction")).where(F.col("correction").isNotNull())

@@ -175,3 +175,20 @@ RUN_LEDGER = _s(
 )
 
 KEPT = BooleanType()
+
+RUN_IDS = _s(("run_id", LongType()))
+
+# Runs that a batch of pages collected anew, or whose alerts it changed.
+PAGE_LEDGER = _s(
+    ("run_id", LongType()),
+    ("run_ts", TimestampNTZType()),
+    ("collected", BooleanType()),
+)
+
+# The score that a run left for a url.
+RUN_SCORES = _s(
+    ("url", StringType()),
+    ("run_id", LongType()),
+    ("run_ts", TimestampNTZType()),
+    ("score", DoubleType()),
+)

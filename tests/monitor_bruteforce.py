@@ -6,6 +6,8 @@ import re
 
 import pyarrow.parquet as pq
 
+from tests import pages_bruteforce
+
 NUM = re.compile(r"\s*([0-9]+(?:\.[0-9]+)?)\s*")
 
 
@@ -104,6 +106,13 @@ def archive_by_run(data_dir):
     return by_run
 
 
+def landed_by_run(data_dir):
+    by_run = {}
+    for r in pages_bruteforce.listings(f"{data_dir}/result_pages.parquet"):
+        by_run.setdefault(r["run_id"], []).append(r)
+    return by_run
+
+
 def distinct_runs(data_dir):
     runs = {}
     for r in pq.read_table(f"{data_dir}/search_runs.parquet").to_pylist():
@@ -111,8 +120,8 @@ def distinct_runs(data_dir):
     return runs
 
 
-def history(data_dir, until=None, last=None):
-    by_run = archive_by_run(data_dir)
+def history(data_dir, until=None, last=None, by_run=None):
+    by_run = by_run or archive_by_run(data_dir)
     runs = distinct_runs(data_dir)
     state = load_state(pq.read_table(f"{data_dir}/seen_state.parquet").to_pylist())
     ignored = {r["url"] for r in pq.read_table(f"{data_dir}/ignored_urls.parquet").to_pylist() if r["url"] is not None}

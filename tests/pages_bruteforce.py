@@ -188,3 +188,37 @@ def usable(path, policy):
                 stopped = True
             result.append((policy, run, page, r["search_id"], att, out, act == "keep" and not stopped))
     return result
+
+
+def listings(path):
+    """Accepted ads of the pages that count, as rows of the archive."""
+    kept = {(run, page, att) for (_p, run, page, _s, att, _o, k) in usable(path, "stop_on_failure") if k}
+    for r, i, ad in elements(path):
+        if (r["run_id"], r["page_no"], r["attempt"]) not in kept or reject_reason(ad) is not None:
+            continue
+        fees = {}
+        for name in ("condominio", "iptu"):
+            present, v = last_prop(ad.get("properties"), name)
+            fees[name] = 0.0 if not present or v == "" else money(v)
+        text = {}
+        for name in ("size", "garage_spaces", "rooms"):
+            present, v = last_prop(ad.get("properties"), name)
+            text[name] = "0" if not present else v if isinstance(v, str) or v is None else json.dumps(v)
+        rent = money(ad["price"])
+        yield {
+            "search_id": r["search_id"],
+            "run_id": r["run_id"],
+            "seq": r["page_no"] * 1000 + i,
+            "title": ad["subject"].strip(),
+            "rent": rent,
+            "condo_fee": fees["condominio"],
+            "property_tax": fees["iptu"],
+            "total_cost": rent + fees["condominio"] + fees["iptu"],
+            "neighbourhood": loc_value(ad, "neighbourhood"),
+            "city": loc_value(ad, "municipality"),
+            "area": text["size"],
+            "url": ad["url"] if "url" in ad else "",
+            "parking": text["garage_spaces"],
+            "rooms": text["rooms"],
+            "collected_at": r["fetched_at"],
+        }

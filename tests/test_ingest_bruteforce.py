@@ -93,30 +93,7 @@ def test_usable_pages(spark, data_dir):
 
 
 def test_collect_landed_pages(spark, data_dir):
-    kept = {(run, page, att) for (_p, run, page, _s, att, _o, k) in B.usable(pages(data_dir), "stop_on_failure") if k}
-    want = []
-    for r, i, ad in B.elements(pages(data_dir)):
-        if (r["run_id"], r["page_no"], r["attempt"]) not in kept or B.reject_reason(ad) is not None:
-            continue
-        props = ad.get("properties")
-
-        def fee(n):
-            present, v = B.last_prop(props, n)
-            return 0.0 if not present or v == "" else B.money(v)
-
-        def raw(n):
-            present, v = B.last_prop(props, n)
-            if not present:
-                return "0"
-            return v if isinstance(v, str) else (None if v is None else json.dumps(v))
-
-        rent = B.money(ad["price"])
-        c, t = fee("condominio"), fee("iptu")
-        want.append((
-            r["search_id"], r["run_id"], r["page_no"] * 1000 + i, ad["subject"].strip(), rent, c, t, rent + c + t,
-            B.loc_value(ad, "neighbourhood"), B.loc_value(ad, "municipality"), raw("size"),
-            ad["url"] if "url" in ad else "", raw("garage_spaces"), raw("rooms"), r["fetched_at"],
-        ))
+    want = [tuple(r.values()) for r in B.listings(pages(data_dir))]
     got = rows_of_spark(jobs.collect_landed_pages(spark, data_dir))
     assert len(got) == len(want)
     assert got == srt(want)
