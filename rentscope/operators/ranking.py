@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.operators.scoring import area_m2_expr, zero_if_missing
@@ -138,6 +138,42 @@ def lag_within(
     return out.drop("_pid", "_prev", "_before")
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Adds the sum of ``value`` up to and including each row, among rows with equal ``keys`` in the given ``order``.
+
+    The same as a running sum over ``Window.partitionBy(keys)``, but a group that holds
+    most of the rows, or all of them if there are no keys, spreads over many
+    tasks: rows are range-partitioned on keys and order together.  A partition can continue only
+    one group, so what that group has in earlier partitions is a table of at most one
+    row for each.  ``order`` should tell the rows of a group apart."""
+    from rentscope.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    valued = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    parted = valued.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sums = parted.groupBy("_pid", *keys).agg(F.sum("_value").alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    continued = sums.select(
+        F.col("_pid").alias("_at"), F.struct(F.lit(0), *keys).alias("_group"), F.sum("_sum").over(earlier).alias("_before")
+    ).where(F.col("_before").isNotNull())
+    here = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    same = (F.col("_pid") == F.col("_at")) & F.struct(F.lit(0), *keys).eqNullSafe(F.col("_group"))
+    return (
+        parted.withColumn("_sum", F.sum("_value").over(here))
+        .join(F.broadcast(continued), same, "left")
+        .withColumn(name, F.col("_sum") + F.coalesce("_before", F.lit(0)))
+        .drop("_value", "_pid", "_sum", "_at", "_group", "_before")
+    )
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "ranking") -> DataFrame:
+    """Numbers the rows of each group from 1, also of a group too large for one task (see ``running_total``)."""
+    return running_total(df, keys, order, F.lit(1).cast("long"), name)
+
+
 def retain_runs(runs: DataFrame, n: int = 50, by: Sequence[str] = ("search_id",), order: str = "log_file") -> DataFrame:
     """The newest ``n`` records of each group, newest by ``order`` descending."""
     w = Window.partitionBy(*by).orderBy(F.col(order).desc())

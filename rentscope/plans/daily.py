@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import schemas
+from rentscope.functions.text import parse_local_ts
 from rentscope.operators import alerts as A
 from rentscope.operators import ingest as I
 from rentscope.operators import ranking as R
@@ -31,8 +32,6 @@ def _report(ranked_rows: DataFrame, k: int) -> DataFrame:
     top = R.rent_per_m2(ranked_rows).where(F.col("ranking") <= k)
     rep = S.report_columns(top, keys=("search_id", "run_id"))
     if dict(rep.dtypes).get("collected_at") == "string":
-        from rentscope.functions.text import parse_local_ts
-
         rep = rep.withColumn("collected_at", parse_local_ts(F.col("collected_at")))
     return rep
 
@@ -160,10 +159,37 @@ def monitor_landed(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     pages = T.result_pages(spark, data_dir)
     paths = collect_and_archive(spark, pages, os.path.join(base, "archive"))
     listings = W.read_raw_listings(spark, paths["listings"], schemas.COLLECTED_LISTINGS)
-    landed = pages.select("run_id").distinct()
-    runs = C.runs(spark, data_dir).join(landed, "run_id", "left_semi")
-    seen = C.seen(spark, data_dir)
-    ignored = T.ignored_urls(spark, data_dir)
+    runs = C.runs(spark, data_dir).join(pages.select("run_id").distinct(), "run_id", "left_semi")
+    apply_runs(spark, base, listings, runs, C.seen(spark, data_dir), T.ignored_urls(spark, data_dir), pages, profile)
+    return base
+
+
+def monitor_year(spark: SparkSession, data_dir: str, profile: ScoringProfile = DEFAULT_PROFILE) -> str:
+    """The daily job over all runs: those with archived listings, and then those that
+    only have landed pages, with one state carried through both."""
+    base = scratch_path(spark, "year")
+    pages = T.result_pages(spark, data_dir)
+    I.fetch_elements(pages).write.parquet(os.path.join(base, "elements"))
+    landed, rejected, _ = I.collect_listings(spark.read.parquet(os.path.join(base, "elements")))
+    W.write_clustered(rejected, os.path.join(base, "rejected"))
+    archived = C.archive(spark, data_dir).withColumn("collected_at", parse_local_ts("collected_at"))
+    landed = landed.join(archived.select("run_id").distinct(), "run_id", "left_anti")
+    apply_runs(spark, base, archived.unionByName(landed), C.runs(spark, data_dir), C.seen(spark, data_dir),
+               T.ignored_urls(spark, data_dir), pages, profile)
+    return base
+
+
+def saved_year(spark: SparkSession, data_dir: str) -> str:
+    """The folder of ``monitor_year`` for these tables as they are now (see ``saved_history``)."""
+    names = ("listing_archive", "result_pages", "search_runs", "seen_state", "ignored_urls")
+    return finished_job(spark, "year", [T.table_path(data_dir, name) for name in names], lambda: monitor_year(spark, data_dir))
+
+
+def apply_runs(spark: SparkSession, base: str, listings: DataFrame, runs: DataFrame, seen: DataFrame, ignored: DataFrame,
+               pages: DataFrame, profile: ScoringProfile) -> None:
+    """Applies ``runs`` in order and writes what the daily job leaves of each: ``ranked``
+    listings, ``alerts``, the top-ten ``report``, the ``states`` after each run, what it ``added``
+    to the state, the final ``state`` and a record in ``logs``."""
     ranked = R.rank_listings(S.score_listings(R.distinct_sightings(listings), profile))
     ranked.write.mode("overwrite").parquet(os.path.join(base, "ranked"))
     ranked = spark.read.parquet(os.path.join(base, "ranked"))
@@ -171,8 +197,9 @@ def monitor_landed(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     W.write_by_run(alerts.select(*A.ALERT_COLUMNS), os.path.join(base, "alerts"))
     W.write_top_csv(_report(ranked, profile.top_k), os.path.join(base, "report"))
     save_history(carried, seen, os.path.join(base, "states"))
+    carried.where(~F.col("known_before")).groupBy("run_id").agg(F.count("*").alias("n_added")).write.parquet(os.path.join(base, "added"))
     SS.state_save(final, ignored, os.path.join(base, "state"), version=1)
-    # One log record per landed run.
+    # One log record for each run.
     alerts_back = spark.read.schema(schemas.ALERTS).parquet(os.path.join(base, "alerts"))
     n_alerts = alerts_back.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_alerts"))
     n_rows = ranked.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_listings"))
@@ -181,7 +208,6 @@ def monitor_landed(spark: SparkSession, data_dir: str, profile: ScoringProfile =
     )
     logs = run_log_rows(runs, n_rows, n_alerts, fetched, profile.top_k)
     W.write_run_logs(logs, os.path.join(base, "logs"), by_run=False)
-    return base
 
 
 def run_log_rows(runs: DataFrame, n_rows: DataFrame, n_alerts: DataFrame, fetched: DataFrame, k: int) -> DataFrame:

@@ -566,3 +566,17 @@ def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = run_page_stream(spark, data_dir)
     return W.read_raw_listings(spark, os.path.join(base, "listings"), schemas.COLLECTED_LISTINGS)
+
+
+def monitor_stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of the daily job fed by result pages as they land, late ones put right."""
+    from rentscope.streaming.page_monitor import run_page_monitor
+
+    return run_page_monitor(spark, data_dir).current(spark, "alerts", schemas.ALERTS).select(*A.ALERT_COLUMNS)
+
+
+def correct_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What turns the alerts of the stream, which sets late runs aside, into those of all runs in their order."""
+    from rentscope.streaming.monitor import correct_alerts, run_monitor_stream
+
+    return correct_alerts(spark, run_monitor_stream(spark, data_dir), saved_history(spark, data_dir))

@@ -85,8 +85,6 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 # JSON state document ---------------------------------------------------------------
 
-DOC_SCHEMA = "ignored array<string>, seen map<string, struct<first_seen:string, last_score:double>>"
-
 
 def export_state_document(seen_raw: DataFrame, ignored: DataFrame, path: str, partitions: int | None = None) -> None:
     """Writes the state as one UTF-8 JSON document
@@ -147,19 +145,3 @@ def read_exported_state(spark: SparkSession, path: str):
         F.explode(F.from_json(F.concat(F.lit("["), "t", F.lit("]")), "array<string>")).alias("url")
     )
     return seen, ignored
-
-
-def read_state_document(spark: SparkSession, path: str, on_corrupt: str = "error"):
-    """(seen_raw, ignored) from a state document held in one file, such as a
-    state file saved by an earlier single-machine job.  A corrupt document raises,
-    or with ``on_corrupt="empty"`` gives empty tables."""
-    doc = spark.read.schema(DOC_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
-    if on_corrupt == "error":
-        doc = spark.read.schema(DOC_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
-    seen = doc.select(F.explode("seen").alias("url", "v")).select(
-        "url", F.col("v.first_seen").alias("first_seen"), F.col("v.last_score").alias("last_score")
-    )
-    ignored = doc.select(F.explode("ignored").alias("url"))
-    return seen, ignored
-
-

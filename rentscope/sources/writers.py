@@ -155,3 +155,18 @@ def write_by_run(df: DataFrame, path: str, key: str = "run_id", runs: DataFrame
     ``runs`` names all keys to replace, those without rows too, which readers
     leave out with ``without_emptied``."""
     _by_run_writer(_with_emptied(df, key, runs), key, path).parquet(path)
+
+
+def add_version(df: DataFrame, path: str, version: int, key: str = "run_id", runs: DataFrame | None = None) -> None:
+    """Adds rows of some runs to a table as one more version, without a look at what is there.
+
+    ``latest_versions`` then takes these runs from here, also those of ``runs`` that have no row
+    any more.  Writing a version again replaces it."""
+    write_clustered(_with_emptied(df, key, runs), f"{path}/version={version}", key)
+
+
+def latest_versions(spark: SparkSession, path: str, key: str = "run_id") -> DataFrame:
+    """The rows of each run from the newest version that has it."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(key).agg(F.max("version").alias("version"))
+    return without_emptied(rows.join(latest, [key, "version"], "left_semi").drop("version"), key)

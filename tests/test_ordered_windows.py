@@ -1,11 +1,12 @@
-"""Lag over range partitions equals a plain window, also for one very hot key."""
+"""Lags, ranks and running totals over range partitions equal plain windows, also for one very hot key."""
 
+import itertools
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentscope.operators.ranking import lag_within
+from rentscope.operators.ranking import lag_within, rank_within, running_total
 
 
 def test_lag_within_matches_window_with_hot_key(spark):
@@ -38,3 +39,18 @@ def test_lag_within_spreads_hot_key_over_partitions(spark):
         (F.col("t") == 0) & F.col("has_prev") | (F.col("t") > 0) & (F.col("prev_v") != F.col("t") - 1)
     ).count()
     assert bad == 0
+
+
+def test_running_total_and_ranks_over_a_group_that_holds_most_rows(spark):
+    rng = random.Random(7)
+    rows = [("hot" if i % 5 else rng.choice(["a", None, "z"]), i, rng.randint(-3, 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, i int, v long").repartition(5)
+    got = {r.i: (r.total, r.n) for r in rank_within(running_total(df, ["k"], ["i"], "v", "total"), ["k"], [F.col("i").desc()], "n").collect()}
+    for key in ("hot", "a", None, "z"):
+        group = [r for r in rows if r[0] == key]
+        total = 0
+        for place, (_, i, v) in enumerate(group):
+            total += v
+            assert got[i] == (total, len(group) - place)
+    all_rows = running_total(df, [], ["i"], "v", "total").orderBy("i").collect()
+    assert [r.total for r in all_rows] == list(itertools.accumulate(r[2] for r in rows))
