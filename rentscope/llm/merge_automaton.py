@@ -23,6 +23,8 @@ from collections.abc import Iterator
 import numpy as np
 import regex
 
+from rentscope.llm.recent import Recent
+
 #: How a byte-level tokenizer cuts text into pieces that are encoded on their own.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Contractions of three characters: their first two stand apart while the third is missing.
@@ -30,8 +32,8 @@ SPLIT_WHEN_CUT = {"'re", "'ve", "'ll"}
 TWO_SPACES = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 ALWAYS = float("inf")
-#: What one Python worker keeps: transitions, recent words with their encoding, and the longest such word.
-TABLE_CELLS, CACHED_WORDS, CACHED_LENGTH = 300_000, 150_000, 64
+#: Transitions that one Python worker keeps, and the bytes after which pieces that begin alike part.
+TABLE_CELLS, HEAD = 300_000, 7
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -56,6 +58,7 @@ class MergeAutomaton:
                 self.rule[u, v] = at
                 self.made[u + v] = u, at
                 self.state[u + v] = ((u + v, ALWAYS), *((x, min(until, at)) for x, until in self.state[v]))
+        self.heads = Recent(lambda head: self.advance(head, [b""], []), 50_000)
         self.begins = {token[:n] for token in self.state for n in range(1, len(token) + 1)}
 
     def _allowed(self, last: bytes, token: bytes) -> bool:
@@ -106,10 +109,16 @@ class MergeAutomaton:
         return out
 
     def last_tokens(self, piece: bytes) -> list[bytes]:
-        """For every prefix of ``piece``, from the empty one on, the last token of its encoding."""
-        last, state, begins, table = [b""], self.state, self.begins, self.table
-        starts: list[int] = []  # where a token may have begun that is not over yet
-        for end in range(1, len(piece) + 1):
+        """For every prefix of ``piece``, from the empty one on, the last token of its encoding.
+
+        Pieces that begin alike share the work on their first bytes."""
+        return self.advance(piece, *self.heads[piece[:HEAD]])[0] if len(piece) > HEAD else self.advance(piece, [b""], [])[0]
+
+    def advance(self, piece: bytes, last: list[bytes], starts: list[int]) -> tuple[list[bytes], list[int]]:
+        """Goes on to the end of ``piece`` from the last tokens of its first prefixes, and from
+        the places where a token may have begun that is not over yet."""
+        last, state, begins, table = [*last], self.state, self.begins, self.table
+        for end in range(len(last), len(piece) + 1):
             starts = [start for start in starts if piece[start:end] in begins]
             starts.append(end - 1)
             for start in starts:
@@ -123,7 +132,7 @@ class MergeAutomaton:
                             continue
                     last.append(token)
                     break
-        return last
+        return last, starts
 
 
 class ByteLevelTokenizer:
@@ -142,8 +151,8 @@ class ByteLevelTokenizer:
         self.automaton = MergeAutomaton([(as_bytes(a), as_bytes(b)) for a, b in pairs])
         self.labels = {i: w for w, i in self.ids.items()} | {i: w.encode() for w, i in self.special.items()}
         self.specials = re.compile("|".join(f"({re.escape(w)})" for w in self.special) or r"(?!)")
-        self.recent_piece = functools.lru_cache(CACHED_WORDS)(self.piece_ids)
-        self.recent_word = functools.lru_cache(CACHED_WORDS)(self.later_word_ids)
+        self.recent_pieces = Recent(self.piece_ids)
+        self.recent_words = Recent(self.later_word_ids)
 
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """The pieces of a text in order, each with a mark if it is a special token."""
@@ -164,20 +173,16 @@ class ByteLevelTokenizer:
             if special:
                 out.append(array("i", [self.special[piece]]).tobytes())
             else:
-                out.append(self.recent_piece(piece) if len(piece) < CACHED_LENGTH else self.piece_ids(piece))
+                out.append(self.recent_pieces[piece])
         return b"".join(out)
 
     def later_word_ids(self, word: str) -> bytes:
         """The ids of a word and the space before it; letters alone are a single piece."""
-        return self.recent_piece(" " + word) if word.isalpha() and len(word) < CACHED_LENGTH else self.word_ids(" " + word)
+        return self.recent_pieces[" " + word] if word.isalpha() else self.word_ids(" " + word)
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = words_of(text)
-        if max(map(len, words), default=0) < CACHED_LENGTH:
-            later = map(self.recent_word, words)
-        else:
-            later = (self.recent_word(w) if len(w) < CACHED_LENGTH else self.later_word_ids(w) for w in words)
-        return np.frombuffer(self.word_ids(first) + b"".join(later), np.int32)
+        return np.frombuffer(self.word_ids(first) + b"".join(map(self.recent_words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose tokens ``ids`` are: the arcs' labels in order."""

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.merge_automaton import CACHED_LENGTH, CACHED_WORDS, SPLIT_WHEN_CUT, tokenizer, words_of
+from rentscope.llm.merge_automaton import SPLIT_WHEN_CUT, tokenizer, words_of
+from rentscope.llm.recent import Recent
 from rentscope.llm.tables import documents, tokenizer_file
 
 
@@ -24,8 +25,8 @@ class PrefixCounter:
 
     def __init__(self, path: str):
         self.tokenizer = tokenizer(path)
-        self.recent_total = functools.lru_cache(CACHED_WORDS)(self.piece_total)
-        self.recent_word = functools.lru_cache(CACHED_WORDS)(self.later_word_total)
+        self.recent_totals = Recent(self.piece_total)
+        self.recent_words = Recent(self.later_word_total)
 
     def piece_counts(self, piece: str) -> list[int]:
         """Tokens of every prefix of a piece, by bytes."""
@@ -38,17 +39,14 @@ class PrefixCounter:
         return self.piece_counts(piece)[-1]
 
     def total(self, stretch: str) -> int:
-        short = lambda p: self.recent_total(p) if len(p) < CACHED_LENGTH else self.piece_total(p)
-        return sum(1 if special else short(piece) for piece, special in self.tokenizer.parts(stretch))
+        return sum(1 if special else self.recent_totals[piece] for piece, special in self.tokenizer.parts(stretch))
 
     def later_word_total(self, word: str) -> int:
-        return self.recent_total(" " + word) if word.isalpha() and len(word) < CACHED_LENGTH else self.total(" " + word)
+        return self.recent_totals[" " + word] if word.isalpha() else self.total(" " + word)
 
     def word_totals(self, text: str) -> list[int]:
         first, *words = words_of(text)
-        short = max(map(len, words), default=0) < CACHED_LENGTH
-        later = map(self.recent_word, words) if short else (self.recent_word(w) if len(w) < CACHED_LENGTH else self.later_word_total(w) for w in words)
-        return [self.total(first), *later]
+        return [self.total(first), *map(self.recent_words.__getitem__, words)]
 
     def stretch_counts(self, stretch: str) -> list[int]:
         """Tokens of every prefix of a stretch of text, by characters, from the first character on."""

@@ -12,19 +12,23 @@ from rentscope.llm.merge_automaton import tokenizer
 from rentscope.llm.tables import documents, tokenizer_file
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Adds the token ids of each whole text, as array<int>.
+def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Adds the token ids of each whole text, as array<int>, and in ``decoded``, if named, the text that they stand for.
 
-    A null text counts as empty and gives an empty array.  A column that is
-    already called ``ids`` is replaced."""
+    A null text counts as empty and gives an empty array.  Columns that already have
+    these names are replaced."""
+    kinds = {ids: "array<int>"} | ({decoded: "string"} if decoded else {})
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = tokenizer(tokenizer_path)
         for batch in texts:
-            yield pd.Series([known.encode(x) for x in batch])
+            found = pd.Series([known.encode(x) for x in batch], dtype=object)
+            back = {decoded: pd.Series([known.decode(x) for x in found], dtype=object)} if decoded else {}
+            yield pd.DataFrame({ids: found} | back)
 
-    return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
+    encoded = docs.withColumn("_encoded", encode(F.coalesce(F.col(text), F.lit(""))))
+    return encoded.withColumns({name: F.col("_encoded").getField(name) for name in kinds}).drop("_encoded")
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -45,8 +49,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str, ids: str = "ids", text: str
 def tokenized_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_texts(documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
-    return decode_ids(encoded, path).select(
+    return encode_texts(documents(spark, data_dir).select("doc_id", "text"), path, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
