@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Distinct words after which those not used since are forgotten, and the longest word kept.
-KEPT_WORDS, KEPT_LENGTH = 250_000, 64
+KEPT_WORDS, KEPT_LENGTH = 150_000, 64
 
 
 class Recent(dict):

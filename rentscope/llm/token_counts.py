@@ -25,8 +25,8 @@ class PrefixCounter:
 
     def __init__(self, path: str):
         self.tokenizer = tokenizer(path)
-        self.recent_totals = Recent(self.piece_total)
-        self.recent_words = Recent(self.later_word_total)
+        self.recent_totals = Recent(self.piece_total, 250_000)  # counts take little room
+        self.recent_words = Recent(self.later_word_total, 250_000)
 
     def piece_counts(self, piece: str) -> list[int]:
         """Tokens of every prefix of a piece, by bytes."""

@@ -5,30 +5,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from rentscope.llm.merge_automaton import tokenizer
 from rentscope.llm.tables import documents, tokenizer_file
 
+#: Texts whose ids are handed to Spark together.
+ROWS = 500
+
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Adds the token ids of each whole text, as array<int>, and in ``decoded``, if named, the text that they stand for.
 
     A null text counts as empty and gives an empty array.  Columns that already have
     these names are replaced."""
-    kinds = {ids: "array<int>"} | ({decoded: "string"} if decoded else {})
+    kept = [name for name in docs.columns if name not in (ids, decoded)]
+    added = {ids: pa.list_(pa.int32())} | ({decoded: pa.string()} if decoded else {})
 
-    @F.pandas_udf(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tokenizer(tokenizer_path)
-        for batch in texts:
-            found = pd.Series([known.encode(x) for x in batch], dtype=object)
-            back = {decoded: pd.Series([known.decode(x) for x in found], dtype=object)} if decoded else {}
-            yield pd.DataFrame({ids: found} | back)
-
-    encoded = docs.withColumn("_encoded", encode(F.coalesce(F.col(text), F.lit(""))))
-    return encoded.withColumns({name: F.col("_encoded").getField(name) for name in kinds}).drop("_encoded")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):  # so that few ids are held at once
+                part = batch.slice(at, ROWS)
+                found = [known.encode(x.as_py() or "") for x in part[text]]
+                columns = [found] + ([list(map(known.decode, found))] if decoded else [])
+                new = [pa.array(column, kind) for column, kind in zip(columns, added.values())]
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in kept), *new], names=[*kept, *added])
+
+    schema = StructType([docs.schema[name] for name in kept]).add(ids, ArrayType(IntegerType()))
+    return docs.mapInArrow(encode, schema.add(decoded, StringType()) if decoded else schema)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
