@@ -22,30 +22,26 @@ def z(v):
     return 0.0 if v is None or v != v else float(v)
 
 
+# Points by upper limit of the monthly cost, by least area and by least rooms.
+COST = {3000: 40, 3500: 30, 4000: 20, 4500: 10, float("inf"): 5}
+AREA = {70: 20, 50: 15, 30: 10, 0: 5}
+# Points of places named in a title, of which the best counts, and of amenities, which add up to 10 at most.
+PLACES = {"flamengo": 40, "botafogo": 35, "gloria": 35, "glória": 35, "catete": 25, "laranjeiras": 25, "niteroi": 20, "niterói": 20, "": 10}
+AMENITIES = {r"varanda": 3, r"reforma": 3, r"sol": 2, r"sil[eê]ncioso": 2}
+
+
 def score(row):
-    total = z(row["rent"]) + z(row["condo_fee"]) + z(row["property_tax"])
-    area = lenient(None if row["area"] is None else row["area"].replace("m²", ""))
-    rooms = lenient(row["rooms"])
-    cost = 40 if total <= 3000 else 30 if total <= 3500 else 20 if total <= 4000 else 10 if total <= 4500 else 5
-    ar = 20 if area >= 70 else 15 if area >= 50 else 10 if area >= 30 else 5
-    rm = 15 if rooms >= 2 else 5 if rooms == 1 else 3
-    t = (row["title"] or "").lower()
-    if "flamengo" in t:
-        loc = 40
-    elif "botafogo" in t or "gloria" in t or "glória" in t:
-        loc = 35
-    elif "catete" in t or "laranjeiras" in t:
-        loc = 25
-    elif "niteroi" in t or "niterói" in t:
-        loc = 20
-    else:
-        loc = 10
-    am = 0
-    am += 3 if "varanda" in t else 0
-    am += 3 if ("reformado" in t or "reforma" in t) else 0
-    am += 2 if ("sol da manhã" in t or "sol" in t) else 0
-    am += 2 if ("silencioso" in t or "silêncioso" in t) else 0
-    return float(cost + ar + rm + loc + min(am, 10)), total
+    total = sum(z(row[c]) for c in ("rent", "condo_fee", "property_tax"))
+    area, rooms = lenient((row["area"] or "").replace("m²", "")), lenient(row["rooms"])
+    title = (row["title"] or "").lower()
+    points = [
+        next(p for limit, p in COST.items() if total <= limit),
+        next(p for least, p in AREA.items() if area >= least),
+        15 if rooms >= 2 else {1: 5}.get(rooms, 3),
+        max(p for name, p in PLACES.items() if name in title),
+        min(10, sum(p for word, p in AMENITIES.items() if re.search(word, title))),
+    ]
+    return float(sum(points)), total
 
 
 def parse_ts(text):

@@ -130,3 +130,17 @@ def test_latest_run_marks(spark, sf_small):
     marked = {(r.ranking, r.alert_type) for r in got.collect() if r.alert_type}
     assert marked == {(a[2], a[8]) for a in alerts}
     assert got.count() == min(10, len(by_run[run]))
+
+
+def test_late_runs_are_corrected(spark, data_dir):
+    true = {(a[1], a[2]): a for a in MB.history(data_dir)[0]}
+    alerts, _, late = MB.stream(data_dir)
+    sent = {(a[1], a[2]): a for a in alerts}
+    want = set()
+    for key in true.keys() | sent.keys():
+        old, new = sent.get(key), true.get(key)
+        if old is None or new is None or old[8] != new[8]:
+            what = "send" if old is None else "withdraw" if new is None else "retype"
+            want.add((*key, what, (new or old)[8], key[0] in late))
+    got = jobs.correct_late_runs(spark, data_dir).collect()
+    assert want and {(r.run_id, r.ranking, r.correction, r.alert_type, r.late) for r in got} == want
