@@ -39,7 +39,10 @@ def extract_payload(pages: DataFrame, script_id: str = "__NEXT_DATA__") -> DataF
     outcome: fetch_error (no response), http_error (status outside 2xx),
     no_payload (no script with that id outside comments), bad_json, no_ads
     (ads absent, null, not an array or empty) or ok.  For ``body_outcome`` only a
-    missing body is a fetch error, and the body decides the rest."""
+    missing body is a fetch error, and the body decides the rest.
+
+    Of a repeated JSON key the last value counts, for which this turns on a setting of the session."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pat = payload_pattern(script_id)
     df = pages.withColumn("_body", strip_comments(F.col("html")))
     df = df.withColumn("_text", F.when(F.col("_body").rlike(pat), F.regexp_extract(F.col("_body"), pat, 1)))

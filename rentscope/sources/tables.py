@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope import schemas
+from rentscope.sources.state_store import path_exists
 
 TABLES = {
     "searches": schemas.SEARCHES,
@@ -53,6 +54,9 @@ def seen_state(spark, data_dir):
 
 
 def ignored_urls(spark, data_dir):
+    """The ignore list; empty if there is none yet."""
+    if not path_exists(spark, table_path(data_dir, "ignored_urls")):
+        return spark.createDataFrame([], schemas.IGNORED_URLS)
     return read_table(spark, data_dir, "ignored_urls")
 
 

@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from rentscope.operators.ingest import extract_payload
+from rentscope.operators.ingest import ad_fields, explode_ads, extract_payload
 from rentscope.plans import jobs
+from rentscope.schemas import RESULT_PAGES
 from rentscope.sources.state_store import export_state_document
+from rentscope.sources.tables import ignored_urls
 
 ADS = '{"props":{"pageProps":{"ads":[{"subject":"Apto <!-- x --> Flamengo"}]}}}'
 SCRIPT = '<script id="__NEXT_DATA__">%s</script>'
@@ -38,3 +40,14 @@ def test_state_document_with_repeated_ignored_urls(spark, tmp_path):
     export_state_document(seen, spark.createDataFrame([("a",), ("a",), ("b",)], "url string"), str(tmp_path / "doc"))
     parts = sorted((tmp_path / "doc").glob("part-*"))
     assert json.loads("".join(p.read_text() for p in parts)) == {"ignored": ["a", "b"], "seen": {"u": {"first_seen": "2026-01-01", "last_score": 90.0}}}
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    html = '<script id="__NEXT_DATA__">{"props": 1, "props": {"pageProps": {"ads": [{"url": "a", "url": "b"}]}}}</script>'
+    pages = spark.createDataFrame([("s", 1, 1, 1, 200, html, None)], RESULT_PAGES)
+    row = ad_fields(explode_ads(extract_payload(pages))).select("outcome", "url").collect()
+    assert [tuple(r) for r in row] == [("ok", "b")]
+
+
+def test_a_missing_ignore_list_is_empty(spark, tmp_path):
+    assert ignored_urls(spark, str(tmp_path)).count() == 0
