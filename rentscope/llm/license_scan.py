@@ -2,12 +2,13 @@
 
 Two things are looked for.  Given phrases are found wherever their words stand
 one after another.  License templates are found by an exact set-similarity join
-of text blocks with templates: a block matches if it contains a given share of a
-template's distinct words.  Blocks are lines, sentences, and overlapping runs of
-words that go on across line breaks and abbreviations.  Words are ordered by how rare they are in the corpus.
-A match must share one of the rarest words of the template, so only such blocks
-are joined, and those with too few words left behind the shared one are dropped
-before the sets are compared.
+of text blocks with templates: a template matches if a run of words little longer
+than itself contains a given share of its distinct words.  Blocks are overlapping
+runs of words, in which every such run lies whole; they go on across line breaks
+and abbreviations.  Words are ordered by how rare they are in the corpus.  A match
+must share one of the rarest words of the template, so only such blocks are joined,
+and those with too few words left behind the shared one are dropped before places
+are compared.
 """
 
 from __future__ import annotations
@@ -26,16 +27,21 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Notices that grant a license, by label.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
+    "apache-text": "you may not use this file except in compliance with the license",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-disclaimer": "this software is provided by the copyright holders and contributors as is and any express or implied warranties",
     "cc-by": "licensed under a creative commons attribution license",
     "cc-by-nc": "licensed under cc by nc 4 0",
     "gpl": "licensed under the gnu general public license",
+    "gpl-text": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
     "mit": "released under the mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
 }
-#: Share of a template's distinct words that a block must contain.
-CONTAINED = 0.85
+#: Share of a template's distinct words that a match must contain, and the template's words for each word that may stand between.
+CONTAINED, WORDS_A_GAP = 0.85, 4
 
 
 def phrase_pattern(phrase: str) -> str:
@@ -54,7 +60,7 @@ def with_phrase_places(docs: DataFrame, text: Column, phrases: dict[str, str]) -
     found = lambda values: F.array_compact(F.array(*(F.when(n > 0, value) for n, value in zip(counts, values))))
     return counted.withColumns({
         "n_base": reduce(Column.__add__, counts),
-        "first_word": F.array_min(found(words(F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(x)) - 1)) for x in patterns.values())),
+        "first_word": F.array_min(found(words(F.regexp_extract(text, f"(?s)^(.*?){x}", 1)) for x in patterns.values())),
         "last_word": F.array_max(found(words(F.regexp_extract(text, f"(?s)^(.*){x}", 1)) for x in patterns.values())),
         "base": F.array_sort(F.array_distinct(found(map(F.lit, phrases.values())))),
     }).drop("_places")
@@ -72,42 +78,59 @@ def telling_words(templates: dict[str, str], contained: float) -> list[str]:
     return sorted({w for t, own in longest.items() for w in own[: len(own) - needed_words(t, contained) + 1]})
 
 
+def widest(template: str) -> int:
+    """Words that a match of a template may span."""
+    size = len(template.split())
+    return size + -(-size // WORDS_A_GAP)
+
+
+def vocabulary(templates: dict[str, str]) -> list[str]:
+    return sorted(set(" ".join(templates.values()).split()))
+
+
 def with_blocks(docs: DataFrame, text: Column, templates: dict[str, str], contained: float) -> DataFrame:
-    """Adds ``blocks``, each as its distinct words out of the templates; only those with enough of them for any template.
+    """Adds ``blocks``: runs of words, each word as its number in the templates' vocabulary, from 1, or 0.
 
-    Every run of as many words as the longest template has lies in one block."""
-    known = F.array(*map(F.lit, sorted(set(" ".join(templates.values()).split()))))
+    Every run that could match a template lies whole in one block.  Blocks with too few different words for any template are left out."""
+    known = F.array(*map(F.lit, vocabulary(templates)))
     least = min(needed_words(t, contained) for t in templates.values())
-    step = max(len(t.split()) for t in templates.values())
+    step = max(map(widest, templates.values()))
     lowered = docs.withColumn("_lower", F.lower(text))
     telling = reduce(Column.__or__, (F.col("_lower").contains(w) for w in telling_words(templates, contained)))
-    split = lowered.withColumn("_words", F.when(telling, F.filter(F.split("_lower", f"{OTHER}+"), lambda w: w != "")))
+    words = F.filter(F.split("_lower", f"{OTHER}+"), lambda w: w != "")
+    split = lowered.withColumn("_words", F.when(telling, F.transform(words, lambda w: F.array_position(known, w).cast("int"))))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(step))
-    runs = F.transform(starts, lambda i: F.array_intersect(F.slice("_words", i, 2 * step), known))
-    parts = F.transform(F.split("_lower", r"\n|[.!?;]+[\x20\x09-\x0D]+"), lambda x: F.array_intersect(F.split(x, f"{OTHER}+"), known))
-    blocks = F.filter(F.array_distinct(F.concat(parts, runs)), lambda x: F.size(x) >= least)
+    blocks = F.filter(F.transform(starts, lambda i: F.slice("_words", i, 2 * step)), lambda x: F.size(different(x)) >= least)
     return split.withColumn("blocks", F.when(F.col("_words").isNotNull(), blocks)).drop("_lower", "_words")
 
 
+def different(block: Column) -> Column:
+    """The templates' words in a block, each once."""
+    return F.array_except(block, F.array(F.lit(0)))
+
+
 def template_matches(rows: DataFrame, templates: dict[str, str], contained: float) -> DataFrame:
-    """``row`` with the labels of all templates that one of its ``blocks`` contains, and the largest share contained."""
-    words = {label: set(template.split()) for label, template in templates.items()}
+    """``row`` with the labels of all templates that match in one of its ``blocks``, and the largest share contained."""
+    number = {word: i for i, word in enumerate(vocabulary(templates), 1)}
     blocks = rows.select("row", F.explode("blocks").alias("block"))
-    counted = blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect()  # the templates' words at most
+    counted = blocks.select(F.explode(different(F.col("block"))).alias("word")).groupBy("word").count().collect()  # the templates' words at most
     counts = {r["word"]: r["count"] for r in counted}
-    order = sorted(set().union(*words.values()), key=lambda w: (counts.get(w, 0), w))
+    order = sorted(number.values(), key=lambda w: (counts.get(w, 0), w))
     spark, prefixes = rows.sparkSession, []
-    for label, own in words.items():
-        places = sorted(order.index(w) + 1 for w in own)
-        needed = needed_words(templates[label], contained)
-        prefixes += [(label, places, needed, at, place) for at, place in enumerate(places[: len(places) - needed + 1])]
-    wanted = spark.createDataFrame(prefixes, "label string, places array<int>, needed int, at int, place int")
-    ranked = blocks.select("row", F.array_sort(F.transform("block", lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int"))).alias("own"))
-    pairs = ranked.select("row", "own", F.posexplode("own").alias("own_at", "place")).join(F.broadcast(wanted), "place")
-    left = F.least(F.size("places") - F.col("at"), F.size("own") - F.col("own_at"))
-    common = F.size(F.array_intersect("own", "places"))
-    found = pairs.where(left >= F.col("needed")).where(common >= F.col("needed"))
-    return found.groupBy("row").agg(F.collect_set("label").alias("found"), F.max(common / F.size("places")).alias("share"))
+    for label, template in templates.items():
+        own = sorted({number[w] for w in template.split()}, key=order.index)
+        needed = needed_words(template, contained)
+        prefixes += [(label, own, needed, widest(template), at, word) for at, word in enumerate(own[: len(own) - needed + 1])]
+    wanted = spark.createDataFrame(prefixes, "label string, words array<int>, needed int, width int, at int, word int")
+    rank = F.array(*(F.lit(order.index(w) + 1) for w in number.values()))
+    ranked = F.transform(F.array_sort(F.transform(different(F.col("block")), lambda w: F.struct(F.element_at(rank, w), w.alias("word")))), lambda x: x["word"])
+    pairs = blocks.withColumn("own", ranked).select("row", "block", F.size("own").alias("size"), F.posexplode("own").alias("own_at", "word"))
+    pairs = pairs.join(F.broadcast(wanted), "word")
+    left = F.least(F.size("words") - F.col("at"), F.col("size") - F.col("own_at"))
+    near = lambda i: F.size(F.array_intersect(F.slice("block", i, F.col("width")), F.col("words")))
+    found = pairs.where(left >= F.col("needed")).where(F.size(F.array_intersect("block", "words")) >= F.col("needed"))
+    found = found.withColumn("common", F.array_max(F.transform(F.sequence(F.lit(1), F.size("block")), near))).where("common >= needed")
+    return found.groupBy("row").agg(F.collect_set("label").alias("found"), F.max(F.col("common") / F.size("words")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
@@ -117,8 +140,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     last of which start at the words ``first_word`` and ``last_word``, counted
     from 0 and null if there is none.  ``base_labels`` has the phrases' labels and
     ``labels`` those of templates too, sorted and joined by commas, or is empty.
-    ``score`` is 1 where a phrase stands, else the largest share of a template in
-    one block, or 0.  A null text counts as empty.  No documents give no rows."""
+    ``score`` is 1 where a phrase stands, else the largest share of a matching
+    template's words, or 0.  A null text counts as empty.  No documents give no rows."""
     text = F.coalesce("text", F.lit(""))
     placed = with_phrase_places(docs.select("doc_id", "text"), text, phrases)
     numbered = placed.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long")})
