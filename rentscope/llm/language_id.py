@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.tables import documents
+from rentscope.llm.tables import documents, saved
 
 FEATURES = 1 << 15
 #: Characters described at once.
@@ -115,8 +115,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], rest: list[tuple[np.ndar
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model of the languages in the column ``lang``, from at most ``sample`` texts of each.
 
-    The sample is drawn by a hash of the texts.  Rows without a language or a
-    letter are left out; if none is left, the model knows no language."""
+    The sample is drawn by a hash of the texts, and equal texts of a language count
+    as one.  Only hashes are sorted; texts are fetched for those drawn.  Rows without a
+    language or a letter are left out; if none is left, the model knows no language."""
 
     @F.pandas_udf("at array<int>, counts array<int>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -126,7 +127,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     hashed = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    drawn = hashed.withColumn("turn", turn).where(F.col("turn") <= sample)
+    turns = saved(hashed.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= sample), "drawn")
+    drawn = hashed.join(turns, ["lang", "hash"]).groupBy("lang", "turn").agg(F.first("text").alias("text"))
     texts = drawn.select("lang", "turn", describe("text").alias("x")).where(F.size("x.at") > 0).orderBy("lang", "turn").collect()
     rows = [(np.array(r["x"]["at"]), np.array(r["x"]["counts"], np.float32), r["lang"]) for r in texts]
     calibrate = [r["turn"] % CALIBRATE_EVERY == 0 for r in texts]
@@ -137,7 +139,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the probability of that language, from each whole text.
 
     The language is ``und`` and the score 0 if a text is null or has no letter,
-    or the model knows no language.  Columns of these names are replaced."""
+    or the model knows no language.  Of equally likely languages the first by name
+    is taken.  Columns of these names are replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -155,7 +158,9 @@ def held_out() -> Column:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is told with a probability of ``least_score`` or more, with their columns as they are."""
+    """The documents whose language is told with a probability of ``least_score`` or more, with their columns as they are.
+
+    Null texts and those without a letter are left out.  No documents give no rows."""
     own = docs.select(F.struct("*").alias("_doc"), "text")
     return identify(own, train(docs.where(~held_out()))).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("_doc.*")
 
