@@ -3,8 +3,8 @@
 Every document is measured with built-in functions.  Quantile sketches of these
 measures are built for each language and source, in parts that merge, and give
 the range that is usual there.  A document that lies far outside the range of
-its own group is rejected.  Small groups borrow the sketch of their language,
-merged from the same parts.
+its own group is rejected.  Groups are read together with their language, whose
+sketch is merged from the same parts, and count the more the larger they are.
 """
 
 from __future__ import annotations
@@ -16,12 +16,22 @@ from rentscope.llm.tables import documents, saved
 
 #: ASCII white space, which separates words.
 BLANK = r"[\x20\x09-\x0D]+"
-#: Measures, each with the least distance from the usual range that counts as far.
-MEASURES = {"symbols_a_word": 0.1, "chars_a_word": 1.5, "duplicate_lines": 0.4, "repeated_words": 0.35}
-#: Quartile distances that a document may lie outside the middle half of its group.
-REACH = 4.0
-#: Documents that a group needs for limits of its own.
-LEAST_GROUP = 200
+#: Measures that are compared within a group.
+MEASURES = ("symbols_a_word", "chars_a_word", "duplicate_lines", "repeated_words")
+#: Quartile distances that the length of words may lie outside the middle half of a group, and characters on top.
+REACH, CHARS = 4.0, 1.5
+#: Shares that are 0 in most texts: the rank of the largest usual value, and the limit that holds before any text is seen.
+SHARES = {"symbols_a_word": (0.75, 0.1), "duplicate_lines": (0.995, 0.4), "repeated_words": (0.995, 0.35)}
+#: How often the largest usual share a text may have, and how much on top.
+TIMES, ON_TOP = 3.0, 0.05
+#: Documents that a group needs to weigh as much as its language.
+GROUP_WEIGHT = 200
+#: Documents beyond such a rank that a language needs to weigh as much as the first limit.
+BEYOND = 10
+#: Accuracy of the sketches: ranks are off by 0.003 at most, with 99 % confidence.
+SKETCH_SIZE = 1000
+#: Ranks at which a group is read together with its language.
+RANKS = [*(i / 20 for i in range(20)), 0.97, 0.98, 0.985, 0.99, 0.995, 1.0]
 #: Fewest words, and the largest percentage of words in repeated windows, whatever the group.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
@@ -69,19 +79,43 @@ def shares() -> dict[str, Column]:
     }
 
 
+def base_failed() -> Column:
+    """Whether a text is too short or mostly repeats itself."""
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+
+
 def limits(measured: DataFrame) -> DataFrame:
-    """The usual range of each measure, as ``low`` and ``high``, for every language and source."""
-    values = measured.where("n_words > 0").select("lang", "source", *(x.alias(name) for name, x in shares().items()))
-    sketches = [F.kll_sketch_agg_double(F.coalesce(name, F.lit(0.0))).alias(name) for name in MEASURES]
-    own = saved(values.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "sketches")
-    merged = [F.kll_merge_agg_double(name).alias(f"wide_{name}") for name in MEASURES]
-    by_language = own.groupBy("lang").agg(*merged).withColumnRenamed("lang", "_lang")
+    """The usual range of each measure, as ``low`` and ``high``, for every language and source.
+
+    Ranges follow from the texts that are neither short nor repetitive.  A group
+    counts by its size against its language, and a language against the first
+    limits, so that no size changes the rule at once."""
+    values = measured.select("lang", "source", (~base_failed()).alias("passed"), *(x.alias(name) for name, x in shares().items()))
+    sketches = [F.kll_sketch_agg_double(F.when(F.col("passed"), F.coalesce(name, F.lit(0.0))), F.lit(SKETCH_SIZE)).alias(name) for name in MEASURES]
+    own = saved(values.groupBy("lang", "source").agg(F.count_if("passed").alias("n"), *sketches), "sketches").where("n > 0")
+    merged = [F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"wide_{name}") for name in MEASURES]
+    by_language = own.groupBy("lang").agg(F.sum("n").alias("wide_n"), *merged).withColumnRenamed("lang", "_lang")
     both = own.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")))
+    ranks = F.array(*map(F.lit, RANKS))
+    read = {f"{name}_{of}": F.kll_sketch_get_quantile_double(f"{x}{name}", ranks) for name in MEASURES for of, x in (("own", ""), ("wide", "wide_"))}
+    both = saved(both.select("lang", "source", "n", "wide_n", *(x.alias(name) for name, x in read.items())), "quantiles")
+    weight = F.col("n") / (F.col("n") + GROUP_WEIGHT)
+
+    def quantile(name: str, rank: float) -> Column:
+        """The least value that the share ``rank`` of the group and its language together doesn't exceed."""
+        own, wide = f"{name}_own", f"{name}_wide"
+        below = lambda values, x: F.coalesce(F.array_max(F.filter(F.zip_with(values, ranks, lambda v, r: F.when(v <= x, r)), F.isnotnull)), F.lit(0.0))
+        return F.array_min(F.filter(F.concat(own, wide), lambda x: weight * below(own, x) + (1 - weight) * below(wide, x) >= rank - 1e-9))
 
     def usual(name: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"wide_{name}"))
-        first, third = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        away = REACH * (third - first) + MEASURES[name]
+        if name in SHARES:
+            rank, first_limit = SHARES[name]
+            beyond = F.col("wide_n") * (1 - rank)
+            trust = beyond / (beyond + BEYOND)
+            high = trust * (TIMES * quantile(name, rank) + ON_TOP) + (1 - trust) * first_limit
+            return F.struct(F.lit(0.0).alias("low"), high.alias("high")).alias(name)
+        first, third = quantile(name, 0.25), quantile(name, 0.75)
+        away = REACH * (third - first) + CHARS
         return F.struct((first - away).alias("low"), (third + away).alias("high")).alias(name)
 
     return both.select("lang", "source", *map(usual, MEASURES))
@@ -96,16 +130,17 @@ def judge(measured: DataFrame) -> DataFrame:
     No documents give no rows."""
     ranges = limits(measured).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*MEASURES).alias("_usual"))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     usual = F.lit(True)
     for name, value in shares().items():
         usual &= F.coalesce(value.between(F.col(f"_usual.{name}.low"), F.col(f"_usual.{name}.high")), F.lit(True))
     judged = measured.join(saved(ranges, "limits"), same, "left")
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", "_usual")
+    return judged.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", "_usual")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their columns as they are."""
+    """The documents that pass the quality rules, with their columns as they are.
+
+    A null text has no words and fails.  No documents give no rows."""
     own = docs.select(F.struct("*").alias("_doc"), "text", "lang", "source")
     return judge(saved(measure(own).drop("text"), "measures")).where("kept").select("_doc.*")
 

@@ -54,6 +54,18 @@ def test_limits_follow_the_group(spark, no_docs):
     assert quality_rules.keep_good(no_docs).count() == 0
 
 
+def test_limits_have_no_steps(spark):
+    draw = random.Random(23)
+    line = lambda: " ".join("".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(8))
+    again = line()
+    for size in (199, 201, 700):  # made up for the test: the sources a and b never repeat lines, c often does
+        rows = [(i, "\n".join(line() for _ in range(10)), "en", "a" if i < size else "b", 0) for i in range(2 * size)]
+        copied = "\n".join([*(line() for _ in range(6)), again, again, again, again, again])
+        low = "\n".join([*(line() for _ in range(12)), again, again])
+        docs = spark.createDataFrame([*rows, (9000, copied, "en", "a", 0), (9001, low, "en", "a", 0)], SCHEMA)
+        assert {r["doc_id"] for r in docs.join(quality_rules.keep_good(docs).select("doc_id"), "doc_id", "left_anti").collect()} == {9000}
+
+
 def test_quality_agrees_with_labels(spark, sf_mid):
     found = quality_rules.document_quality(spark, sf_mid).join(spark.read.parquet(os.path.join(sf_mid, "labels.parquet")), "doc_id")
     for r in found.where("not base_failed").collect():
@@ -79,6 +91,10 @@ def test_phrases_and_templates(spark, odd_docs, small_docs, no_docs):
         "licensed under the\napache\nlicense version 2 0": "apache-2.0",
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
         "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "mpl-2.0",
+        "😀😀😀😀😀😀 cc by here and more words": "cc-by",
+        "😀 é 😀 CC BY é😀 x 😀, cc by 😀": "cc-by",
+        "The study was released last week by MIT and is under a Creative Commons license that the authors chose.": "",
+        "The general terms under which the public library may license books follow the gnu handbook.": "",
         "Licensed under the terms below. " + "More words. " * 20 + "The Apache license, version 2.0": "",
     }
     own = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(notices)], SCHEMA)
@@ -94,16 +110,17 @@ def test_phrases_and_templates(spark, odd_docs, small_docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
-def test_template_join_finds_every_block(spark):
+def test_template_join_finds_every_match(spark):
     draw = random.Random(22)
     words = "a b c d e f g h i j k l".split()
     templates = {f"t{i}": " ".join(draw.sample(words, draw.randint(1, 9))) for i in range(8)}
     texts = ["\n".join(" ".join(draw.choice(words) for _ in range(draw.randint(0, 12))) for _ in range(3)) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
     for r in license_scan.scan_licenses(docs, {"zz": "zz"}, templates, 0.7).collect():
-        own, step = texts[r["doc_id"]].split(), max(len(t.split()) for t in templates.values())
-        blocks = [*(x.split() for x in texts[r["doc_id"]].split("\n")), *(own[i : i + 2 * step] for i in range(0, len(own), step))]
-        shares = {k: max(len(set(t.split()) & set(x)) / len(t.split()) for x in blocks) for k, t in templates.items()}
+        own, shares = texts[r["doc_id"]].split(), {}
+        for label, template in templates.items():
+            wanted, width = template.split(), len(template.split()) + -(-len(template.split()) // 4)
+            shares[label] = max((len(set(wanted) & set(own[i : i + width])) / len(wanted) for i in range(len(own))), default=0)
         assert r["labels"] == ",".join(sorted(k for k, s in shares.items() if s >= 0.7))
         assert r["score"] == pytest.approx(max((s for s in shares.values() if s >= 0.7), default=0))
 
@@ -146,6 +163,16 @@ def test_languages(spark, sf_mid, odd_docs, no_docs):
     assert {(r["lang_pred"], r["score"]) for r in nothing} == {("und", 0.0)}
 
 
+def test_copies_count_once_in_the_language_sample(spark):
+    texts = [(i, "der Hund und die Katze " + "abcdefgh"[i % 8] * (i // 8 + 1), "de", None, 0) for i in range(40)]
+    texts += [(100 + i, "the dog and the cat", "en", None, 0) for i in range(300)] + [(500 + i, f"the house of {'xyzw'[i % 4] * (i + 1)}", "en", None, 0) for i in range(40)]
+    docs = spark.createDataFrame(texts, SCHEMA)  # made up for the test
+    model = language_id.train(docs, sample=60)
+    assert [model.predict(x)[0] for x in ("der Hund", "the house", "the dog")] == ["de", "en", "en"]
+    once = language_id.train(docs.dropDuplicates(["text"]), sample=60)
+    assert (once.weights == model.weights).all() and once.temperature == model.temperature
+
+
 def test_pipeline(spark, sf_small, odd_docs, no_docs, tokenizer_dir):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
