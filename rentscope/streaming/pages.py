@@ -5,7 +5,7 @@ land days later.  Each micro-batch therefore (1) parses its pages and stores the
 ads in a landing table, one folder per batch, and (2) recollects the listings of
 every run it touched from all landed ads of that run, replacing those runs'
 listings, rejected ads and page outcomes, also where nothing is left of them.
-Both writes are keyed (by batch and by run), so a replayed batch rewrites the
+Both writes have a folder for each batch, so a replayed batch rewrites the
 same files.
 """
 
@@ -36,9 +36,10 @@ class PageIngest:
         touched = landed.where(F.col("batch_id") == batch_id).select("run_id").distinct()
         elements = landed.drop("batch_id").join(touched, "run_id", "left_semi")
         listings, rejected, outcomes = I.collect_listings(elements, self.policy)
-        W.write_raw_listings(listings, os.path.join(self.base, "listings"), runs=touched)
-        W.write_by_run(rejected, os.path.join(self.base, "rejected"), runs=touched)
-        W.write_by_run(outcomes, os.path.join(self.base, "page_outcomes"))
+        version = batch_id + 1
+        W.write_raw_listings(listings, os.path.join(self.base, "listings"), runs=touched, version=version)
+        W.add_version(rejected, os.path.join(self.base, "rejected"), version, runs=touched)
+        W.add_version(outcomes, os.path.join(self.base, "page_outcomes"), version)
 
 
 def page_stream(spark: SparkSession, pages_path: str, base: str, max_files_per_trigger: int | None = None):

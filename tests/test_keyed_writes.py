@@ -67,6 +67,24 @@ def test_log_without_run_id_is_replaced_alone(spark):
     assert got == [("logs/f1.json", None, "sucesso"), ("logs/f2.json", None, "erro"), ("logs/f3.json", 3, "erro")]
 
 
+def test_files_do_not_grow_with_runs(spark):
+    """Many runs with little each lie in few files, and come back whole."""
+    rows = spark.range(300).selectExpr("concat('s', id % 3) as search_id", "id as run_id", "1L as ranking", "'t' as title", "'f' as log_file")
+    listings = rows.select("run_id", "search_id", "title")
+    jobs_by_name = {
+        "listings": (lambda p: W.write_raw_listings(listings, p), lambda p: W.read_raw_listings(spark, p, listings.schema)),
+        "logs": (lambda p: W.write_run_logs(rows, p), lambda p: W.read_run_logs(spark, p)),
+        "alerts": (lambda p: W.add_version(rows, p), lambda p: W.latest_versions(spark, p)),
+        "report": (lambda p: W.write_top_csv(rows, p), lambda p: W.read_top_csv(spark, p, rows.select("search_id", "run_id", "ranking").schema)),
+    }
+    for name, (write, read) in jobs_by_name.items():
+        path = scratch_path(spark, name)
+        write(path)
+        files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+        assert len(files) <= 8, name
+        assert sorted(r.run_id for r in read(path).select("run_id").collect()) == list(range(300))
+
+
 def test_run_logs_come_back_as_they_are(spark, sf_small):
     wanted = pq.read_table(os.path.join(sf_small, "run_logs.parquet")).to_pylist()
     got = [r.asDict() for r in jobs.run_log_roundtrip(spark, sf_small).collect()]
