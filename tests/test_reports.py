@@ -78,6 +78,21 @@ def test_usual_limits_count_the_alerts_of_the_history(spark, data_dir):
         assert r.n_new <= rows[80, margin].n_new
 
 
+def test_state_and_run_records_are_not_broadcast(spark):
+    """Both grow with the runs, and small files may hold many of them."""
+    from rentscope.operators.state import history_alerts
+    from rentscope.plans.common import with_run_ts
+
+    top = spark.createDataFrame([("u", 1, 95.0)], "url string, run_id long, score double")
+    state = spark.createDataFrame([("u", 1, True, 80.0)], "url string, run_id long, known_before boolean, prev_score double")
+    runs = spark.createDataFrame([(1, dt.datetime(2026, 1, 5))], "run_id long, run_ts timestamp_ntz")
+    alerts = history_alerts(with_run_ts(top, runs), state, spark.createDataFrame([], "url string"))
+    assert [(r.alert_type, r.prev_score) for r in alerts.collect()] == [("melhoria", 80.0)]
+    plan = alerts._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "run_id" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_policies_agree_with_the_default_collection(spark, data_dir):
     listings = reports.collect_pages_by_policy(spark, data_dir)
     default = listings.where("policy = 'stop_on_failure'").drop("policy")
