@@ -1,10 +1,11 @@
 """Pages whose scripts, comments or payload are unusual, and a missing state."""
 
 import json
+import re
 
 import pytest
 
-from rentscope.operators.ingest import ad_fields, explode_ads, extract_payload
+from rentscope.operators.ingest import ad_fields, explode_ads, extract_payload, fetch_elements
 from rentscope.plans import jobs
 from rentscope.schemas import RESULT_PAGES
 from rentscope.sources.state_store import export_state_document
@@ -51,3 +52,12 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 def test_a_missing_ignore_list_is_empty(spark, tmp_path):
     assert ignored_urls(spark, str(tmp_path)).count() == 0
+
+
+def test_page_parsing_stays_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    # Java interprets methods of more than 8,000 bytes of code, which takes many times as long.
+    path = str(tmp_path / "pages")
+    spark.createDataFrame([("s", 1, 1, 1, 200, SCRIPT % ADS, None)], RESULT_PAGES).write.parquet(path)
+    fetch_elements(spark.read.schema(RESULT_PAGES).parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
