@@ -4,9 +4,10 @@ Words with a digit are variable from the start.  Two lines with the same number
 of words have one template if enough of their words are equal, place by place;
 in long lines also if all words that differ stand at even places, or all at odd
 ones.  Every line is cut into one part more than words may differ, so two such
-lines share a part, and those with a common part are compared with the earliest
-line that has it.  The document with the smallest id keeps its line, and the
-others lose theirs.
+lines share a part.  Those with a common part are first compared with the earliest
+line that has it, which settles most of them, and the rest with all earlier lines
+that have it.  The document with the smallest id keeps its line, and the others
+lose theirs.
 """
 
 from __future__ import annotations
@@ -52,6 +53,27 @@ def same_template(marks: Column, other: Column) -> Column:
     return (F.size(differing) * VARIABLE_ONE_IN <= size) | ((size >= LONG_LINE) & one_half)
 
 
+def like_another_line(having: DataFrame, settled: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``row`` of each line, apart from ``settled`` ones, whose template any earlier document has.
+
+    ``having`` tells which lines have which shared part.  Equal lines of a part are
+    compared once, so that many copies of one line cost no more than two."""
+    rest = having.where("NOT first").join(settled, "row", "left_anti").select("key", "row")
+    rest = saved(rest, "unsettled_parts")
+    around = having.select("key", "row").join(rest.select("key").distinct(), "key", "left_semi")
+    marked = around.join(lines.select("row", "doc_id", "marks"), "row").withColumn("same", F.xxhash64("marks"))
+    kinds = marked.groupBy("key", "same").agg(F.min("doc_id").alias("first_id"), F.any_value("marks").alias("marks"))
+    kinds = saved(kinds, "kinds_of_lines")
+    own = rest.join(lines.select("row", "doc_id", F.xxhash64("marks").alias("same")), "row")
+    own = saved(own.join(kinds.drop("marks"), ["key", "same"]), "unsettled_lines")
+    copies = own.where("doc_id > first_id").select("row")
+    a = kinds.join(own.where("doc_id = first_id").select("key", "same").distinct(), ["key", "same"], "left_semi").alias("a")
+    b = kinds.alias("b")
+    earlier = (F.col("a.key") == F.col("b.key")) & (F.col("b.first_id") < F.col("a.first_id"))
+    alike = a.join(b, earlier & same_template(F.col("a.marks"), F.col("b.marks")), "left_semi").select("key", "same")
+    return copies.union(own.join(alike, ["key", "same"], "left_semi").select("row")).distinct()
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and the numbers of the ``lines`` whose template an earlier document has."""
     lines = saved(keyed_lines(docs.where("doc_id IS NOT NULL")), "lines")
@@ -69,8 +91,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     pairs = having.where("NOT first").join(templates, "key").select(F.col("row").alias("later"), "template").distinct()
     long = lines.where(F.col("n_words") >= SHORT_LINE).select(*place, "row", "marks")
     compared = pairs.join(long.alias("a"), F.col("later") == F.col("a.row")).join(long.alias("b"), F.col("template") == F.col("b.row"))
-    later_long = compared.where(same_template(F.col("a.marks"), F.col("b.marks"))).select(*(f"a.{c}" for c in place))
-    return later_short.union(later_long).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
+    found = compared.where(same_template(F.col("a.marks"), F.col("b.marks"))).select(*(f"a.{c}" for c in place), "a.row")
+    found = saved(found, "like_earliest")
+    others = long.join(like_another_line(having, found.select("row"), long), "row", "left_semi")
+    return later_short.union(found.select(place)).union(others.select(place)).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

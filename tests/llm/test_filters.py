@@ -144,6 +144,21 @@ def test_recurring_lines(spark, odd_docs, no_docs):
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_lines_are_compared_with_every_earlier_line(spark):
+    same = "red green blue grey"
+    rows = [  # made up for the test: all lines begin alike, but the first document's goes on otherwise
+        (1, f"{same} one two three four five"),
+        (2, f"{same} oak elm fir yew box"),
+        (3, f"{same} oak elm fir yew bay"),
+        (4, f"{same} oak elm fir yew box"),
+        (5, f"{same} sun moon star sky rain"),
+        (6, f"{same} oak elm fir yew bay\nkept"),
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {**dict(rows), 3: "", 4: "", 6: "kept"}
+
+
 def test_short_lines_recur_alike_in_any_corpus(spark):
     rows = [(i, "Read more\n" * (i % 4000 == 0) + f"text{'abcdefghij'[i % 10]}" * (i + 1 < 2), None, None, 0) for i in range(12000)]
     docs = spark.createDataFrame(rows, SCHEMA)  # made up for the test: three documents share a short line
