@@ -8,8 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from rentscope.plans import common as C
 from rentscope.plans import jobs
 from rentscope.plans.daily import saved_history
+from rentscope.sources import tables as T
 from rentscope.sources.state_history import state_after, state_before
 from rentscope.streaming.monitor import current, current_ledger, run_monitor_stream
 from tests import monitor_bruteforce as MB
@@ -144,3 +146,14 @@ def test_late_runs_are_corrected(spark, data_dir):
             want.add((*key, what, (new or old)[8], key[0] in late))
     got = jobs.correct_late_runs(spark, data_dir).collect()
     assert want and {(r.run_id, r.ranking, r.correction, r.alert_type, r.late) for r in got} == want
+
+
+def test_final_state_comes_from_the_stored_series(spark, data_dir):
+    """The listings are joined and reduced once for the series, and not again for the last state."""
+    path = os.path.join(tempfile.mkdtemp(), "ranked")
+    C.ranked(spark, data_dir).write.parquet(path)
+    tables = C.runs(spark, data_dir), C.seen(spark, data_dir), T.ignored_urls(spark, data_dir)
+    final = C.history(spark.read.parquet(path), *tables)[2]
+    assert not [f for f in final.inputFiles() if "/ranked/" in f]
+    _, state = MB.history(data_dir)
+    assert rows_of_spark(final) == state_rows(state)
