@@ -148,3 +148,13 @@ def test_a_new_version_replaces_its_runs_only(spark, tmp_path):
     add_version(rows((1, 12)), str(tmp_path), 2, runs=rows((1, 0), (3, 0)))
     add_version(rows((1, 12)), str(tmp_path), 2, runs=rows((1, 0), (3, 0)))
     assert sorted(tuple(r) for r in latest_versions(spark, str(tmp_path)).collect()) == [(1, 12), (2, 20)]
+
+
+def test_whole_rows_lose_their_copies_as_columns_do(spark):
+    from rentscope.operators.ranking import distinct_sightings
+
+    rows = [(1, 1, "a", None), (1, 1, "a", None), (1, 2, None, 3.0), (2, None, "b", None), (2, None, "b", None), (None, 1, None, None)]
+    df = spark.createDataFrame(rows, "run_id long, seq long, title string, rent double").repartition(3)
+    whole = distinct_sightings(df, whole=True)
+    assert whole.columns == df.columns
+    assert rows_of_spark(whole) == rows_of_spark(distinct_sightings(df)) == srt(set(rows))
