@@ -150,6 +150,15 @@ def test_a_new_version_replaces_its_runs_only(spark, tmp_path):
     assert sorted(tuple(r) for r in latest_versions(spark, str(tmp_path)).collect()) == [(1, 12), (2, 20)]
 
 
+def test_reports_read_the_stored_current_listings(spark):
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    stored = set(year.current_listings(spark, data_dir).inputFiles())
+    for report in (year.current_listings, year.rent_position_in_city, year.relisted_flats):
+        assert set(report(spark, data_dir).inputFiles()) <= stored
+
+
 def test_whole_rows_lose_their_copies_as_columns_do(spark):
     from rentscope.operators.ranking import distinct_sightings
 
