@@ -54,3 +54,15 @@ def test_running_total_and_ranks_over_a_group_that_holds_most_rows(spark):
             assert got[i] == (total, len(group) - place)
     all_rows = running_total(df, [], ["i"], "v", "total").orderBy("i").collect()
     assert [r.total for r in all_rows] == list(itertools.accumulate(r[2] for r in rows))
+
+
+def test_sorting_tasks_grow_with_the_archive(spark, tmp_path, monkeypatch):
+    from rentscope.operators import ranking
+    from rentscope.plans.common import archive
+
+    spark.range(1000).selectExpr("id div 10 as run_id", "id % 5 as seq").write.parquet(str(tmp_path / "listing_archive.parquet"))
+    monkeypatch.setattr(ranking, "TASK_ROWS", 40)
+    for whole in (False, True):
+        rows = archive(spark, str(tmp_path), whole)
+        assert rows.count() == 500
+        assert rows.select("run_id", "seq", "url").rdd.getNumPartitions() == 25
